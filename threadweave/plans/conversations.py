@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from threadweave.functions.links import EMBEDDED, EXACT, link_target
 from threadweave.operators import groups as G
+from threadweave.operators.chains import chains_from_paths
 from threadweave.operators import replies as R
 from threadweave.schemas import GROUP_COLUMNS
 from threadweave.session import checkpoint
@@ -86,6 +87,11 @@ class Conversations:
         """The link join of the trimmed conversations, in store column order."""
         return G.group_by_target(self.linked).select(*GROUP_COLUMNS)
 
+    @cached_property
+    def chains(self) -> DataFrame:
+        """Mention chains of every group, leaf first."""
+        return checkpoint(chains_from_paths(self.groups, self.walk))
+
     @cached_property
     def components(self) -> DataFrame:
         """Labels of the whole, untrimmed reply graph: (id, component)."""
