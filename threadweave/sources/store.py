@@ -76,17 +76,23 @@ def publish_groups(docs: DataFrame, path: str, key: str = KEY, buckets: int = BU
         removed = remove.select(F.col(remove.columns[0]).alias(key))
         gone = gone.unionByName(removed)
         touched = touched.unionByName(removed.select(bucket_of(key, buckets).alias("bucket")))
-    kept = (old.join(touched.distinct(), on="bucket", how="left_semi")
+    touched = touched.distinct()
+    kept = (old.join(touched, on="bucket", how="left_semi")
             .join(gone, on=key, how="left_anti"))
+    # Every rewritten bucket gets one placeholder row (NULL key) so that a
+    # bucket whose last key was removed is still replaced, not left behind.
+    placeholders = touched.select(F.lit(None).cast("string").alias(key),
+                                  F.lit(None).cast("string").alias("document"), "bucket")
     # Cut the lineage before overwriting the buckets the plan reads from.
-    merged = checkpoint(kept.select(key, "document", "bucket").unionByName(new))
+    merged = checkpoint(kept.select(key, "document", "bucket").unionByName(new).unionByName(placeholders))
     (merged.repartition("bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The store at ``path`` as ``(key, document, bucket)`` rows."""
-    return spark.read.schema(f"{KEY} string, document string, bucket int").parquet(path)
+    stored = spark.read.schema(f"{KEY} string, document string, bucket int").parquet(path)
+    return stored.where(F.col(KEY).isNotNull())
 
 
 def lookup(store: DataFrame, keys: Iterable[str] | DataFrame | None, key: str = KEY,
