@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadweave.session import checkpoint
@@ -66,7 +66,8 @@ class ParentWalk:
             *K, "v", F.col("v").alias("top"), F.lit(0).alias("steps"),
             F.when(F.col("is_root"), F.lit(ROOT)).otherwise(F.lit(END)).alias("status"),
             F.when(F.col("is_root"), F.lit(None).cast("string")).otherwise(F.col("p").cast("string")).alias("missing"))
-        level0 = base.where(~F.col("is_root") & F.col("has_parent")).select(*K, "v", F.col("p").alias("a"))
+        level0 = base.where(~F.col("is_root") & F.col("has_parent")).select(
+            *K, "v", F.col("p").alias("a"), F.lit(1).alias("span"))
 
         resolved, jumps, open_rest = self._resolve(level0, tops0)
         self.jumps: list[DataFrame] = jumps
@@ -96,42 +97,44 @@ class ParentWalk:
         K = self.keys
         pieces = [terminals]
         jumps = [level]
-        k = 0
         while True:
             resolved = pieces[0]
             for piece in pieces[1:]:
                 resolved = resolved.unionByName(piece)
+            # Pointer rows carry their span (2^k) as data, so every round runs
+            # the same generated code instead of one compiled per literal.
             lookup = resolved.select(*K, F.col("v").alias("a"), F.lit(None).cast("string").alias("a2"),
-                                     "top", F.col("steps").alias("s2"), "status", "missing").unionByName(
-                level.select(*K, "v", "a").withColumnRenamed("a", "a2").withColumnRenamed("v", "a")
-                .withColumn("top", F.lit(None).cast("string")).withColumn("s2", F.lit(None).cast("int"))
-                .withColumn("status", F.lit(None).cast("string")).withColumn("missing", F.lit(None).cast("string")))
+                                     F.lit(None).cast("int").alias("span2"), "top", F.col("steps").alias("s2"),
+                                     "status", "missing").unionByName(
+                level.select(*K, F.col("v").alias("a"), F.col("a").alias("a2"), F.col("span").alias("span2"),
+                             F.lit(None).cast("string").alias("top"), F.lit(None).cast("int").alias("s2"),
+                             F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("missing")))
             hit = F.col("top").isNotNull()
-            step = _persist(level.join(lookup, on=[*K, "a"], how="inner").select(
-                *K, "v", F.col("a2").alias("a"), "top",
-                F.when(hit, F.lit(1 << k) + F.col("s2")).alias("steps"), "status", "missing"))
-            sizes = dict(step.groupBy(hit.alias("hit")).count().collect())
-            found, still_open = sizes.get(True, 0), sizes.get(False, 0)
+            joined = level.join(lookup, on=[*K, "a"], how="inner").select(
+                *K, "v", F.col("a2").alias("a"), (F.col("span") + F.col("span2")).alias("span"), "top",
+                F.when(hit, F.col("span") + F.col("s2")).alias("steps"), "status", "missing")
+            sizes = Observation()
+            step = _persist(joined.observe(sizes, F.count(F.when(hit, True)).alias("found"),
+                                           F.count(F.when(~hit, True)).alias("open")))
+            found, still_open = sizes.get["found"], sizes.get["open"]
             if found == 0:
                 return resolved, jumps, level
             pieces.append(step.where(hit).select(*K, "v", "top", "steps", "status", "missing"))
             if still_open == 0:
-                resolved = resolved.unionByName(pieces[-1])
-                return resolved, jumps, None
-            level = step.where(~hit).select(*K, "v", "a")
+                return resolved.unionByName(pieces[-1]), jumps, None
+            level = step.where(~hit).select(*K, "v", "a", "span")
             jumps.append(level)
-            k += 1
 
     def _resolve_cycles(self, open_rest: DataFrame) -> DataFrame:
         """Find loop members, their loop's smallest id and length, and tails."""
         K = self.keys
         nxt = self._next.join(open_rest.select(*K, "v"), on=[*K, "v"], how="left_semi")
-        nxt = _persist(nxt)
+        nxt = _persist(nxt.select(*K, "v", "a", "span"))
         # Images of the vertex set under ever longer jumps shrink to the loop
         # members; once a jump maps the image onto a set of the same size it
         # is a permutation of it, so every vertex left lies on a loop. Starting
         # from the last round's 2^k pointers usually settles this at once.
-        step = open_rest
+        step = open_rest.select(*K, "v", "a")
         image = _persist(open_rest.select(*K, F.col("a").alias("v")).distinct())
         size = image.count()
         while True:
@@ -143,7 +146,7 @@ class ParentWalk:
             up = step.select(*K, F.col("v").alias("a"), F.col("a").alias("a2"))
             step = _persist(step.join(up, on=[*K, "a"]).select(*K, "v", F.col("a2").alias("a")))
         members = image
-        ring = nxt.join(members, on=[*K, "v"], how="left_semi")
+        ring = nxt.select(*K, "v", "a").join(members, on=[*K, "v"], how="left_semi")
         # Smallest id on each loop: windows of 2^j + 1 vertices double per round.
         state = _persist(ring.select(*K, "v", "a", F.least("v", "a").alias("m")))
         while True:
@@ -176,7 +179,8 @@ class ParentWalk:
         while len(self.jumps) <= k:
             last = self.jumps[-1]
             up = last.select(*K, F.col("v").alias("a"), F.col("a").alias("a2"))
-            self.jumps.append(_persist(last.join(up, on=[*K, "a"]).select(*K, "v", F.col("a2").alias("a"))))
+            self.jumps.append(_persist(last.join(up, on=[*K, "a"]).select(
+                *K, "v", F.col("a2").alias("a"), (F.col("span") * 2).alias("span"))))
         return self.jumps[k]
 
     def _levels_for(self, longest: int | None) -> int:
@@ -195,7 +199,7 @@ class ParentWalk:
         longest = (self.tops.join(marked.withColumnRenamed("v", id), on=[*K, id], how="left_semi")
                    .agg(F.max("reach")).first()[0])
         for k in range(self._levels_for(longest)):
-            above = marked.join(self.jump(k), on=[*K, "v"]).select(*K, F.col("a").alias("v"))
+            above = marked.join(self.jump(k).select(*K, "v", "a"), on=[*K, "v"]).select(*K, F.col("a").alias("v"))
             marked = _persist(marked.unionByName(above).distinct())
         return marked.withColumnRenamed("v", id)
 
@@ -212,9 +216,10 @@ class ParentWalk:
                                       F.lit(0).alias("hop"), F.col(length).alias("n")))
         longest = rows.agg(F.max("n")).first()[0]
         for k in range(self._levels_for(longest)):
-            step = 1 << k
-            more = (rows.where(F.col("hop") + step < F.col("n"))
-                    .join(self.jump(k), on=[*K, "v"])
-                    .select(*K, "start_id", F.col("a").alias("v"), (F.col("hop") + step).alias("hop"), "n"))
+            # The jump table's span column is 2^k, so no per-round literal
+            # enters the generated code.
+            more = (rows.join(self.jump(k), on=[*K, "v"])
+                    .where(F.col("hop") + F.col("span") < F.col("n"))
+                    .select(*K, "start_id", F.col("a").alias("v"), (F.col("hop") + F.col("span")).alias("hop"), "n"))
             rows = _persist(rows.unionByName(more))
         return rows.select(*K, "start_id", "hop", F.col("v").alias(id))
