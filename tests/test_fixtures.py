@@ -146,3 +146,11 @@ def test_chains_from_paths_match_keyed_walk(spark):
     fast = sorted(tuple(r) for r in conv.chains.collect())
     keyed = sorted(tuple(r) for r in mention_chains(conv.groups).collect())
     assert fast == keyed and len(fast) > 0
+
+
+def test_clusters_keep_null_source(spark):
+    rows = [("k", "a", "b", "k", None), ("k", "b", "t3_p", "", None), ("k", "c", "b", "k", "s")]
+    df = spark.createDataFrame(rows, "match_group string, id string, parent_id string, match string, subreddit string")
+    got = {r.subreddit: (r.cluster_label, r.comment_ids, r.n_comments, r.n_chains)
+           for r in source_clusters(mention_chains(df)).collect()}
+    assert got == {None: (None, ["a", "b"], 2, 2), "s": ("/r/s", ["c"], 1, 1)}

@@ -71,3 +71,29 @@ def test_keyed_walks_are_separate(spark):
     assert got == {("g1", "a"): ("root", 1, "b"), ("g1", "b"): ("root", 0, "b"),
                    ("g2", "a"): ("end", 0, "a"), ("g2", "b"): ("end", 1, "a"),
                    ("g2", "c"): ("cycle", None, "c")}
+
+
+def test_components_match_union_find(spark):
+    from threadweave.operators.replies import reply_components, reply_walk
+
+    par = random_forest(3, 150)
+    uf = {v: v for v in par}
+
+    def find(x):
+        while uf[x] != x:
+            uf[x] = uf[uf[x]]
+            x = uf[x]
+        return x
+
+    for v, p in par.items():
+        if p in par:
+            a, b = find(v), find(p)
+            if a != b:
+                uf[max(a, b)] = min(a, b)
+    groups = {}
+    for v in par:
+        groups.setdefault(find(v), []).append(v)
+    want = {v: min(members) for members in groups.values() for v in members}
+    df = spark.createDataFrame(list(par.items()), "id string, parent_id string")
+    got = {r.id: r.component for r in reply_components(reply_walk(df)).collect()}
+    assert got == want

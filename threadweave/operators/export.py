@@ -21,18 +21,15 @@ def source_clusters(chains: DataFrame) -> DataFrame:
     """Each group's chain comments bucketed by the community they were written in.
 
     (match_group, subreddit, cluster_label, comment_ids, n_comments, n_chains);
-    ids are distinct and ascending, NULL subreddit is its own bucket.
+    ids are distinct and ascending, NULL subreddit is its own bucket. One
+    aggregate with map-side partial sets, so NULL buckets are never lost to a
+    join.
     """
-    per_comment = (chains.groupBy("match_group", "subreddit", "id")
-                   .agg(F.count(F.lit(1)).alias("_chains")))
-    per_chain = chains.select("match_group", "subreddit", "start_id").distinct()
-    ids = (per_comment.groupBy("match_group", "subreddit")
-           .agg(F.sort_array(F.collect_list("id")).alias("comment_ids"),
-                F.count(F.lit(1)).alias("n_comments")))
-    n_chains = per_chain.groupBy("match_group", "subreddit").agg(F.count(F.lit(1)).alias("n_chains"))
-    return (ids.join(n_chains, on=["match_group", "subreddit"], how="inner")
+    return (chains.groupBy("match_group", "subreddit")
+            .agg(F.sort_array(F.collect_set("id")).alias("comment_ids"),
+                 F.countDistinct("start_id").alias("n_chains"))
             .select("match_group", "subreddit", F.concat(F.lit("/r/"), F.col("subreddit")).alias("cluster_label"),
-                    "comment_ids", "n_comments", "n_chains"))
+                    "comment_ids", F.size("comment_ids").cast("long").alias("n_comments"), "n_chains"))
 
 
 def graph_edges(chains: DataFrame) -> DataFrame:

@@ -70,12 +70,13 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def run_archive_ingest(spark: SparkSession, source_dir: str, files: DataFrame, work_dir: str,
-                       files_per_batch: int | None = None, name_glob: str | None = None) -> DataFrame:
+                       files_per_batch: int | None = None, name_glob: str | None = None,
+                       start: str = "2005-12", end: str = "2007-01") -> DataFrame:
     """Process every line available under ``source_dir`` and return the landing."""
     landing = os.path.join(work_dir, "landing")
     queries = start_archive_ingest(spark, source_dir, files, landing, os.path.join(work_dir, "quarantine"),
-                                   os.path.join(work_dir, "checkpoints"), files_per_batch=files_per_batch,
-                                   name_glob=name_glob)
+                                   os.path.join(work_dir, "checkpoints"), start=start, end=end,
+                                   files_per_batch=files_per_batch, name_glob=name_glob)
     for q in queries:
         q.awaitTermination()
     return read_landing(spark, landing)
