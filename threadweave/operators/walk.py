@@ -223,3 +223,24 @@ class ParentWalk:
                     .select(*K, "start_id", F.col("a").alias("v"), (F.col("hop") + F.col("span")).alias("hop"), "n"))
             rows = _persist(rows.unionByName(more))
         return rows.select(*K, "start_id", "hop", F.col("v").alias(id))
+
+
+def save_walk(walk: ParentWalk, path: str) -> None:
+    """Write a walk's vertex table and jump tables under ``path``."""
+    walk.tops.write.mode("overwrite").parquet(f"{path}/tops")
+    for k, level in enumerate(walk.jumps):
+        level.write.mode("overwrite").parquet(f"{path}/jump-{k:02d}")
+    walk._next.write.mode("overwrite").parquet(f"{path}/next")
+    walk.tops.sparkSession.createDataFrame([(len(walk.jumps),)], "levels int").write.mode("overwrite").parquet(
+        f"{path}/levels")
+
+
+def load_walk(spark, path: str, keys: Sequence[str] = (), id: str = "id") -> ParentWalk:
+    """A walk written by :func:`save_walk`, ready for marking and expansion."""
+    walk = ParentWalk.__new__(ParentWalk)
+    walk.keys, walk.id = list(keys), id
+    levels = spark.read.parquet(f"{path}/levels").first()[0]
+    walk.jumps = [spark.read.parquet(f"{path}/jump-{k:02d}") for k in range(levels)]
+    walk._next = spark.read.parquet(f"{path}/next")
+    walk.tops = spark.read.parquet(f"{path}/tops")
+    return walk
