@@ -30,6 +30,7 @@ def test_job_resumes_after_a_failed_stage(spark, data_root, tmp_dir, monkeypatch
     def broken(*args, **kwargs):
         raise RuntimeError("stopped")
 
+    want = sorted(map(tuple, Conversations(spark.read.parquet(source)).groups.collect()))
     real_trim = jobs.R.trim_to_mentions
     monkeypatch.setattr(jobs.R, "trim_to_mentions", broken)
     with pytest.raises(RuntimeError):
@@ -39,5 +40,4 @@ def test_job_resumes_after_a_failed_stage(spark, data_root, tmp_dir, monkeypatch
     monkeypatch.setattr(jobs.R, "trim_to_mentions", real_trim)
     monkeypatch.setattr(jobs.R, "reply_walk", broken)
     groups = run_build_groups(spark, source, store, work)
-    want = Conversations(spark.read.parquet(source)).groups
-    assert sorted(map(tuple, groups.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, groups.collect())) == want
