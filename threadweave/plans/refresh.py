@@ -1,14 +1,22 @@
 """Incremental rebuild: fold monthly archives in and republish changed keys.
 
-The job keeps a merged table of one record per comment id (the newest usable
-record so far). Each archive, in month order, is folded into it; the groups
-are rebuilt from the merged table, compared with the previous month's
-groups, and only keys that were added or changed are republished, while keys
-that vanished are deleted from the store. After each archive the merged
-table, the groups' documents and a completion marker are written, so a rerun
-resumes after the last completed archive. Late records, later crawls and
-replies to comments of earlier months are all handled because every month's
-groups come from the whole merged table.
+The job keeps, per completed archive, a merged table of one record per
+comment id (the newest usable record so far), the walk result of every
+comment (its tree top), the groups and their documents. Each new archive, in
+month order, is folded into the merged table, and only the reply trees it
+touches are rebuilt:
+
+* the old tree of every comment whose record changed or arrived,
+* the old tree of the new parent of such a comment,
+* every orphaned tree whose missing parent has just arrived.
+
+Walks of comments in those trees stay inside them (an untouched tree points
+only into itself), so walking, trimming and grouping just that part gives the
+same rows as a full rebuild, while groups of untouched trees are kept as they
+are. Only keys whose rows changed get new documents; they are compared with
+the stored ones, added or changed keys are republished and vanished keys
+deleted. A completion marker per archive lets a rerun resume after the last
+completed archive.
 """
 
 from __future__ import annotations
@@ -20,18 +28,26 @@ from pyspark.sql import functions as F
 
 from threadweave.plans.conversations import Conversations
 from threadweave.schemas import GROUP_COLUMNS
-from threadweave.session import scratch_path
+from threadweave.session import checkpoint, scratch_path
 from threadweave.sources import store as S
-from threadweave.sources.comments import latest_by, parent_is_valid
+from threadweave.sources.comments import clean_parent, latest_by, parent_is_valid
 from threadweave.sources.tables import raw_comments
 
+PARTS = ("merged", "tops", "groups", "documents")
+
 
-def _done(spark: SparkSession, path: str) -> bool:
+def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def fold(merged: DataFrame | None, records: DataFrame) -> DataFrame:
     """Merge new records into the table of one newest usable record per id."""
     usable = records.where(parent_is_valid("parent_id"))
@@ -39,41 +55,89 @@ def fold(merged: DataFrame | None, records: DataFrame) -> DataFrame:
     return latest_by(both, "id", ["retrieved_on"])
 
 
+def _tops(conv: Conversations) -> DataFrame:
+    """(id, top, status, missing) of every clean comment of ``conv``."""
+    return conv.walk.tops.select("id", "top", "status", "missing")
+
+
+def _keep(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write one part of a month's state and read it back (cuts the lineage)."""
+    path = os.path.join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _load(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(os.path.join(folder, name)) for name in PARTS}
+
+
+def _first_month(records: DataFrame, store_path: str, folder: str) -> None:
+    merged = _keep(fold(None, records), folder, "merged")
+    conv = Conversations(merged)
+    _keep(_tops(conv), folder, "tops")
+    groups = _keep(conv.groups, folder, "groups")
+    docs = _keep(S.group_documents(groups), folder, "documents")
+    S.publish_groups(docs, store_path)
+
+
+def _next_month(state: dict[str, DataFrame], records: DataFrame, store_path: str, folder: str) -> None:
+    merged = _keep(fold(state["merged"], records), folder, "merged")
+    old = state["merged"].select("id", F.col("retrieved_on").alias("old_ret"))
+    cur = merged.select("id", "retrieved_on", clean_parent("parent_id").alias("parent"))
+    changed = (cur.join(old, on="id", how="left")
+               .where(F.col("old_ret").isNull() | ~F.col("retrieved_on").eqNullSafe(F.col("old_ret")))
+               .select("id", "parent"))
+    tops = state["tops"]
+    own_tree = tops.join(changed.select("id"), on="id", how="left_semi").select("top")
+    parent_tree = tops.join(changed.select(F.col("parent").alias("id")), on="id", how="left_semi").select("top")
+    completed = (tops.where(F.col("status") == "end")
+                 .join(changed.select(F.col("id").alias("missing")), on="missing", how="left_semi").select("top"))
+    touched_tops = own_tree.unionByName(parent_tree).unionByName(completed).distinct()
+    scope = (tops.join(touched_tops, on="top", how="left_semi").select("id")
+             .unionByName(changed.select("id")).distinct())
+    scope = checkpoint(scope)
+
+    part = Conversations(merged.join(scope, on="id", how="left_semi"))
+    new_groups = part.groups
+    kept_groups = state["groups"].join(scope, on="id", how="left_anti")
+    groups = _keep(kept_groups.unionByName(new_groups.select(*GROUP_COLUMNS)), folder, "groups")
+    keys = (state["groups"].join(scope, on="id", how="left_semi").select("match_group")
+            .unionByName(new_groups.select("match_group")).distinct())
+    keys = checkpoint(keys)
+    new_docs = checkpoint(S.group_documents(groups.join(keys, on="match_group", how="left_semi")))
+    old_docs = state["documents"].join(keys, on="match_group", how="left_semi")
+    diff = S.store_diff(old_docs, new_docs)
+    republish = diff.where(F.col("status").isin("added", "changed")).select("match_group")
+    vanished = diff.where(F.col("status") == "kept").select("match_group")
+    S.publish_groups(new_docs.join(republish, on="match_group", how="left_semi"), store_path, remove=vanished)
+    _keep(state["documents"].join(keys, on="match_group", how="left_anti").unionByName(new_docs), folder, "documents")
+    _keep(tops.join(scope, on="id", how="left_anti").unionByName(_tops(part)), folder, "tops")
+
+
 def refresh_groups(raw: DataFrame, work_dir: str, store_path: str) -> DataFrame:
     """Fold ``raw`` one ``archive_file`` at a time; return the final groups.
 
-    ``work_dir`` holds the per-month merged tables and documents and acts as
-    the restart point; ``store_path`` is the keyed store being maintained.
+    ``work_dir`` keeps each completed archive's state and is the restart
+    point; ``store_path`` is the keyed store being maintained.
     """
     spark = raw.sparkSession
     months = [r[0] for r in raw.select("archive_file").distinct().orderBy("archive_file").collect()]
-    merged: DataFrame | None = None
-    docs_prev: DataFrame | None = None
-    groups = None
+    state: dict[str, DataFrame] | None = None
     for month in months:
-        merged_path = os.path.join(work_dir, f"merged-{month}")
-        docs_path = os.path.join(work_dir, f"documents-{month}")
-        if _done(spark, docs_path):
-            merged = spark.read.parquet(merged_path)
-            docs_prev = spark.read.parquet(docs_path)
+        folder = os.path.join(work_dir, f"archive={month}")
+        if _fs_exists(spark, os.path.join(folder, "_MONTH_DONE")):
+            state = _load(spark, folder)
             continue
-        if not _done(spark, merged_path):
-            fold(merged, raw.where(F.col("archive_file") == month)).write.mode("overwrite").parquet(merged_path)
-        merged = spark.read.parquet(merged_path)
-        groups = Conversations(merged).groups
-        docs = S.group_documents(groups)
-        if docs_prev is None:
-            S.publish_groups(docs, store_path)
+        records = raw.where(F.col("archive_file") == month)
+        if state is None:
+            _first_month(records, store_path, folder)
         else:
-            diff = S.store_diff(docs_prev, docs)
-            changed = diff.where(F.col("status").isin("added", "changed")).select("match_group")
-            vanished = diff.where(F.col("status") == "kept").select("match_group")
-            S.publish_groups(docs.join(changed, on="match_group", how="left_semi"), store_path, remove=vanished)
-        docs.write.mode("overwrite").parquet(docs_path)
-        docs_prev = spark.read.parquet(docs_path)
-    if merged is None:
+            _next_month(state, records, store_path, folder)
+        _mark(spark, os.path.join(folder, "_MONTH_DONE"))
+        state = _load(spark, folder)
+    if state is None:
         return spark.createDataFrame([], Conversations(raw).groups.schema)
-    return groups if groups is not None else Conversations(merged).groups.select(*GROUP_COLUMNS)
+    return state["groups"].select(*GROUP_COLUMNS)
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None,
