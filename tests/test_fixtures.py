@@ -1,4 +1,4 @@
-"""Small fixtures: the reference's own test rows and the edge cases around them."""
+"""Small fixtures for each operator and the edge cases around them."""
 
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from threadweave.schemas import RAW_SCHEMA
 
 
 def raw_rows(spark, rows):
-    """Raw records from (id, parent_id, body[, subreddit, retrieved_on]) tuples."""
+    """Raw records, made up for the test, from (id, parent_id, body[, subreddit, retrieved_on]) tuples."""
     full = []
     for r in rows:
         rid, parent, body = r[:3]
@@ -25,7 +25,7 @@ def raw_rows(spark, rows):
 
 
 def test_singletons_and_components(spark):
-    # ids 1 and 2 name each other, 3 hangs under a missing parent.
+    # Ids 1 and 2 name each other, 3 hangs under a missing parent.
     df = spark.createDataFrame([("1", "2", "post1"), ("2", "1", "post1"), ("3", "4", "post2")],
                                "id string, parent_id string, post_id string")
     kept = G.drop_singletons(df, "post_id").collect()
@@ -38,7 +38,7 @@ def test_singletons_and_components(spark):
 
 
 def test_group_by_target(spark):
-    # four two-row components, component 2 links to two targets.
+    # Four two-row components, component 2 links to two targets.
     rows = [(1, "1", "sub"), (1, "2", ""), (2, "4", "sub"), (2, "3", "subOther"),
             (3, "5", "subOther"), (3, "6", ""), (4, "7", "subOther"), (4, "8", "")]
     df = spark.createDataFrame(rows, "component bigint, id string, match string")
@@ -52,7 +52,7 @@ def test_group_by_target(spark):
 
 
 def test_keep_mentioning(spark):
-    # components of 2, 2, 3, 2 and 1 rows; one mention each in 2 and 4.
+    # Components of 2, 2, 3, 2 and 1 rows; one mention each in 2 and 4.
     rows = [("1", ""), ("1", ""), ("2", "x"), ("2", ""), ("3", ""), ("3", ""), ("3", ""),
             ("4", ""), ("4", "y"), ("5", "")]
     df = spark.createDataFrame(rows, "component string, match string")
@@ -60,7 +60,7 @@ def test_keep_mentioning(spark):
 
 
 def test_trim(spark):
-    # two trees; mentions at 3 (one step below root 1) and 7 (two below root 4).
+    # Two trees; mentions at 3 (one step below root 1) and 7 (two below root 4).
     rows = [("1", "t3_100", ""), ("2", "t1_1", ""), ("3", "t1_1", "r/match1"), ("4", "t3_2", ""),
             ("5", "t1_4", ""), ("6", "t1_4", ""), ("7", "t1_6", "r/match2")]
     raw = raw_rows(spark, rows)
@@ -111,7 +111,7 @@ def test_deep_mentions_and_limits(spark):
 
 
 def test_stored_group_chains(spark):
-    # two chains of two, in two source communities; parents 3 and 6 are absent.
+    # Two chains of two, in two source communities; parents 3 and 6 are absent.
     rows = [("match1", "1", "2", "match1", "test_sub_1", "a", "x", "1"),
             ("match1", "2", "3", "", "test_sub_1", "b", "y", "2"),
             ("match1", "4", "5", "match1", "test_sub_2", "c", "z", "3"),

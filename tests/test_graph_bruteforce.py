@@ -4,6 +4,7 @@ import os
 import re
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from threadweave.plans import conversations, quality
@@ -99,3 +100,15 @@ def test_valid_keys(spark, folder, latest):
     want = {(c, bool(re.fullmatch(r"[A-Za-z0-9_]+", c))) for c in found}
     got = {(r.candidate, r.valid) for r in quality.valid_keys(spark, folder).collect()}
     assert got == want and any(not v for _, v in want)
+
+
+def test_general_components_equal_reply_components(spark, folder):
+    from threadweave.operators.components import connected_components
+    from threadweave.sources.comments import latest_clean
+    from threadweave.sources.tables import raw_comments
+
+    clean = latest_clean(raw_comments(spark, folder))
+    general = connected_components(clean.select("id"), clean.select(F.col("id").alias("src"),
+                                                                    F.col("parent_id").alias("dst")))
+    fast = conversations.reply_components(spark, folder)
+    assert sorted(map(tuple, general.select("id", "component").collect())) == sorted(map(tuple, fast.collect()))

@@ -9,7 +9,7 @@ from threadweave.sources import store as S
 
 
 def records(spark):
-    """Comment records in three monthly archives, with a late parent and a re-crawl."""
+    """Comment records made up for the test: three archives, a late parent and a re-crawl."""
     rows = [
         ("RC_2006-01", "r1", "t3_p", "", 1), ("RC_2006-01", "x2", "t1_x1", "r/late", 1),
         ("RC_2006-02", "r1c", "t1_r1", "r/one", 1), ("RC_2006-02", "x1", "t3_q", "", 1),

@@ -97,3 +97,35 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(list(par.items()), "id string, parent_id string")
     got = {r.id: r.component for r in reply_components(reply_walk(df)).collect()}
     assert got == want
+
+
+def test_general_components_match_union_find(spark):
+    from threadweave.operators.components import connected_components, to_graph
+
+    rnd = random.Random(7)
+    names = [f"n{i:03d}" for i in range(120)]
+    pairs = [(rnd.choice(names), rnd.choice(names)) for _ in range(90)] + [("n000", "absent")]
+    uf = {v: v for v in names}
+
+    def find(x):
+        while uf[x] != x:
+            uf[x] = uf[uf[x]]
+            x = uf[x]
+        return x
+
+    for a, b in pairs:
+        if a in uf and b in uf:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                uf[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for v in names:
+        groups.setdefault(find(v), []).append(v)
+    want = {v: min(m) for m in groups.values() for v in m}
+    vertices = spark.createDataFrame([(v,) for v in names], "id string")
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    got = {r.id: r.component for r in connected_components(vertices, edges).collect()}
+    assert got == want
+    df = spark.createDataFrame([("a", "b"), ("b", "t3_p")], "id string, parent_id string")
+    v, e = to_graph(df)
+    assert v.count() == 2 and sorted(map(tuple, e.collect())) == [("a", "b"), ("b", "t3_p")]

@@ -1,4 +1,4 @@
-"""Operators over labelled conversations: singletons, mentions, link join."""
+"""Operators over labelled conversations: singletons, mentions, target join."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def keep_mentioning(df: DataFrame, component: str = "component", match: str = "m
 
 
 def group_by_target(df: DataFrame, component: str = "component", match: str = "match") -> DataFrame:
-    """The link join: each component repeated once per distinct target.
+    """The target join: each component repeated once per distinct target.
 
     Distinct (component, target) pairs are joined back to all rows of the
     component, so a component linking to k targets appears k times, repeated

@@ -1,7 +1,7 @@
 """The flagship job: conversations that end in a link, grouped by target.
 
     records -> clean -> one row per id -> link target -> parent walk
-      -> trim to root paths of mentions -> label by root -> link join
+      -> trim to root paths of mentions -> label by root -> target join
 
 Profiles fix the link pattern and the path limits:
 
@@ -84,7 +84,7 @@ class Conversations:
 
     @cached_property
     def groups(self) -> DataFrame:
-        """The link join of the trimmed conversations, in store column order."""
+        """The target join of the trimmed conversations, in store column order."""
         return G.group_by_target(self.linked).select(*GROUP_COLUMNS)
 
     @cached_property
