@@ -74,3 +74,42 @@ def test_bad_lines_cover_all_files(spark):
     got = sorted((r.line_id, r.kind) for r in A.bad_lines(lines).collect())
     assert got == [(3, "blank"), (4, "blank"), (5, "malformed"), (6, "malformed"), (7, "malformed"),
                    (10, "malformed")]
+
+
+def test_land_compressed_archive_files(spark, tmp_dir):
+    import bz2
+    import os
+
+    folder = os.path.join(tmp_dir, "archives")
+    os.makedirs(folder)
+    # Two archives made up for the test, with one damaged line.
+    content = {
+        "RC_2006-01.bz2": ['{"id":"a","parent_id":"t3_p","body":"r/x","score":1}', '{"id":"b"',
+                           '{"id":"c","parent_id":"t1_a","retrieved_on":7}'],
+        "RC_2006-02.bz2": ['{"id":"d","parent_id":"t3_q","body":null}'],
+    }
+    for name, lines in content.items():
+        with bz2.open(os.path.join(folder, name), "wt") as fh:
+            fh.write("\n".join(lines) + "\n")
+    files = spark.createDataFrame([(n, 1, dt.datetime(2007, 1, 1)) for n in content] + [
+        ("RC_2006-02", 1, dt.datetime(2007, 1, 1))], "path string, size_bytes bigint, modified timestamp")
+    dst, bad = os.path.join(tmp_dir, "landed"), os.path.join(tmp_dir, "bad")
+    A.land_archive_files(spark, folder, files, "2006-01", "2006-03", dst=dst, quarantine=bad)
+    landed = spark.read.parquet(dst)
+    assert sorted((r.id, str(r.month)) for r in landed.select("id", "month").collect()) == [
+        ("a", "2006-01-01"), ("c", "2006-01-01"), ("d", "2006-02-01")]
+    assert [r.kind for r in spark.read.parquet(bad).collect()] == ["malformed"]
+
+    from threadweave.sources.comments import read_comments
+    recs = read_comments(spark, os.path.join(folder, "RC_2006-01.bz2"))
+    assert sorted(r.id for r in recs.where("id IS NOT NULL").collect()) == ["a", "c"]
+    assert recs.where("parent_id = 't1_a'").first().retrieved_on == 7
+
+
+def test_empty_range_writes_nothing(spark, tmp_dir):
+    import os
+
+    lines, files = frames(spark)
+    dst = os.path.join(tmp_dir, "landing")
+    out = A.ingest_archives(lines, files, "2006-02", "2006-02", dst=dst)
+    assert out.count() == 0 and not os.path.exists(dst)

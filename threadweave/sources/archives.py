@@ -22,9 +22,6 @@ _WRAPPED = T.StructType([T.StructField("x", RAW_SCHEMA), T.StructField(_SENTINEL
 
 WHITESPACE = " \t\r\n"
 
-ARCHIVE_NAME = "^RC_[0-9]{4}-(0[1-9]|1[0-2])\\.bz2$"
-
-
 def parse_month(text: str) -> tuple[int, int]:
     """'YYYY-MM' -> (year, month), rejecting anything else."""
     year, _, month = text.partition("-")
@@ -109,6 +106,9 @@ def ingest_archives(lines: DataFrame, files: DataFrame, start: str, end: str,
     ``quarantine`` the bad lines of those files are written there.
     """
     plan = archive_plan(files, start, end)
+    if start == end:
+        return parse_lines(lines.limit(0)).where(F.lit(False)).select(
+            "line_id", F.lit(None).cast("date").alias("month"), *RAW_COLUMNS)
     chosen = lines.join(F.broadcast(plan.select(F.col("path").alias("file_name"), "month")),
                         on="file_name", how="inner")
     parsed = parse_lines(chosen)
@@ -121,3 +121,27 @@ def ingest_archives(lines: DataFrame, files: DataFrame, start: str, end: str,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
          .parquet(quarantine))
     return out
+
+
+def read_archive_files(spark: SparkSession, folder: str, files: DataFrame, start: str, end: str) -> DataFrame:
+    """Lines of the planned archive files under ``folder``: (line_id, file_name, line).
+
+    The plan has one row per month, so the list of paths is bounded by the
+    range. Compressed archives are decompressed by the reader (bzip2 splits,
+    so one archive is read by many tasks). ``line_id`` is unique and grows with
+    the position inside a file.
+    """
+    plan = archive_plan(files, start, end).select("path").collect()
+    paths = [f"{folder.rstrip('/')}/{r.path}" for r in plan]
+    if not paths:
+        return spark.createDataFrame([], "line_id bigint, file_name string, line string")
+    text = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"),
+                                         F.col("value").alias("line"))
+    return text.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line")
+
+
+def land_archive_files(spark: SparkSession, folder: str, files: DataFrame, start: str, end: str,
+                       dst: str, quarantine: str | None = None) -> DataFrame:
+    """Stage the archive files of [start, end) from ``folder`` into ``dst`` by month."""
+    lines = read_archive_files(spark, folder, files, start, end)
+    return ingest_archives(lines, files, start, end, dst=dst, quarantine=quarantine)
