@@ -19,7 +19,7 @@ def raw_rows(spark, rows):
         ret = r[4] if len(r) > 4 else 1
         rec = {f.name: None for f in RAW_SCHEMA}
         rec.update(id=rid, parent_id=parent, body=body, subreddit=sub, retrieved_on=ret, link_id="t3_p",
-                   author="u" + rid, score=1)
+                   author="u" + (rid or ""), score=1)
         full.append(rec)
     return spark.createDataFrame(full, RAW_SCHEMA)
 
@@ -154,3 +154,10 @@ def test_clusters_keep_null_source(spark):
     got = {r.subreddit: (r.cluster_label, r.comment_ids, r.n_comments, r.n_chains)
            for r in source_clusters(mention_chains(df)).collect()}
     assert got == {None: (None, ["a", "b"], 2, 2), "s": ("/r/s", ["c"], 1, 1)}
+
+
+def test_records_without_id_name_no_comment(spark):
+    rows = [("r1", "t3_p", ""), ("m1", "t1_r1", "r/x")]
+    raw = raw_rows(spark, rows).unionByName(raw_rows(spark, [(None, "t1_r1", "r/x")]))
+    groups = Conversations(raw).groups.collect()
+    assert sorted(r.id for r in groups) == ["m1", "r1"]

@@ -73,8 +73,9 @@ def latest_clean(raw: DataFrame, order: Sequence[str] = ("retrieved_on",),
     """Clean rows, one per id: the clean row of greatest ``order``.
 
     The parent test runs first, so an id whose newest record has an unusable
-    parent is represented by its newest usable one.
+    parent is represented by its newest usable one. Records without an id
+    name no comment and are dropped.
     """
     extra = [c for c in order if c not in CLEAN_COLUMNS] + [c for c in keep if c not in order]
-    clean = clean_comments(raw, keep=extra)
+    clean = clean_comments(raw.where(F.col("id").isNotNull()), keep=extra)
     return latest_by(clean, "id", list(order), columns=[c for c in CLEAN_COLUMNS if c != "id"] + list(keep))

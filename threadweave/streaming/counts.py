@@ -69,7 +69,7 @@ def start_mention_counts(spark: SparkSession, source_dir: str, deltas: str, chec
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    recs = A.records(line_stream(spark, source_dir, files_per_batch, name_glob))
+    recs = A.records(line_stream(spark, source_dir, files_per_batch, name_glob)).where(F.col("id").isNotNull())
     rows = recs.select("id", "line_id", "retrieved_on", created_month("created_utc").alias("created_month"),
                        link_target("body", EXACT).alias("target"))
     changes = rows.groupBy("id").applyInPandasWithState(
