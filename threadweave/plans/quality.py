@@ -11,12 +11,26 @@ from pyspark.sql import functions as F
 from threadweave.functions.links import is_store_key, link_candidates
 from threadweave.functions.months import archive_month, created_month, months_between_names
 from threadweave.sources.comments import latest_by, latest_clean
+from threadweave.session import scratch_path
 from threadweave.sources.tables import raw_comments
 
 
-def latest_comment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per comment from repeated and re-crawled records."""
-    return latest_versions(raw_comments(spark, data_dir))
+def latest_comment_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One current row per comment, written as a table keyed by id and read back."""
+    target = path or scratch_path(spark, "latest-versions")
+    write_latest_versions(latest_versions(raw_comments(spark, data_dir)), target)
+    return spark.read.parquet(target).drop("bucket")
+
+
+def write_latest_versions(merged: DataFrame, path: str, buckets: int = 64) -> None:
+    """Write merged comments keyed by id, in hash buckets of the id.
+
+    The rows and their placement depend only on the records, so writing the
+    same records again leaves the table unchanged.
+    """
+    (merged.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+     .repartition("bucket").sortWithinPartitions("id")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:

@@ -38,9 +38,11 @@ def ingest_archives(spark: SparkSession, data_dir: str, start: str = START, end:
     return landed.select("line_id", F.col("month").cast("date").alias("month"), *RAW_COLUMNS)
 
 
-def bad_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive lines that give no record: blank or malformed."""
-    return A.bad_lines(archive_lines(spark, data_dir))
+def bad_archive_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Archive lines that give no record, written to a quarantine table and read back."""
+    target = quarantine or scratch_path(spark, "quarantine")
+    A.bad_lines(archive_lines(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def build_groups_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
