@@ -129,3 +129,10 @@ def test_general_components_match_union_find(spark):
     df = spark.createDataFrame([("a", "b"), ("b", "t3_p")], "id string, parent_id string")
     v, e = to_graph(df)
     assert v.count() == 2 and sorted(map(tuple, e.collect())) == [("a", "b"), ("b", "t3_p")]
+
+
+def test_walk_of_tops_only(spark):
+    df = spark.createDataFrame([("a", "t3_p"), ("b", "gone")], "id string, parent_id string")
+    w = ParentWalk(df, root=F.col("parent_id").startswith("t3_"))
+    assert sorted((r.id, r.status, r.steps, r.reach) for r in w.tops.collect()) == [
+        ("a", "root", 0, 1), ("b", "end", 0, 1)]

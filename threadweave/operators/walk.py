@@ -118,7 +118,7 @@ class ParentWalk:
                                            F.count(F.when(~hit, True)).alias("open")))
             found, still_open = sizes.get["found"], sizes.get["open"]
             if found == 0:
-                return resolved, jumps, level
+                return resolved, jumps, (level if still_open else None)
             pieces.append(step.where(hit).select(*K, "v", "top", "steps", "status", "missing"))
             if still_open == 0:
                 return resolved.unionByName(pieces[-1]), jumps, None
