@@ -37,6 +37,13 @@ def _persist(df: DataFrame) -> DataFrame:
     return checkpoint(df)
 
 
+def _persist_counted(df: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Checkpoint ``df`` and count rows meeting each condition in the same job."""
+    seen = Observation()
+    out = _persist(df.observe(seen, *[F.count(F.when(c, True)).alias(n) for n, c in conditions.items()]))
+    return out, dict(seen.get)
+
+
 class ParentWalk:
     """Resolved parent walks of a graph where each vertex has one parent.
 
@@ -135,11 +142,12 @@ class ParentWalk:
         # is a permutation of it, so every vertex left lies on a loop. Starting
         # from the last round's 2^k pointers usually settles this at once.
         step = open_rest.select(*K, "v", "a")
-        image = _persist(open_rest.select(*K, F.col("a").alias("v")).distinct())
-        size = image.count()
+        image, sizes = _persist_counted(open_rest.select(*K, F.col("a").alias("v")).distinct(), n=F.lit(True))
+        size = sizes["n"]
         while True:
-            moved = _persist(image.join(step, on=[*K, "v"]).select(*K, F.col("a").alias("v")).distinct())
-            n = moved.count()
+            moved, sizes = _persist_counted(
+                image.join(step, on=[*K, "v"]).select(*K, F.col("a").alias("v")).distinct(), n=F.lit(True))
+            n = sizes["n"]
             if n == size:
                 break
             image, size = moved, n
@@ -154,8 +162,8 @@ class ParentWalk:
             new = (state.join(ahead, on=[*K, "a"])
                    .select(*K, "v", F.col("a2").alias("a"), F.least("m", "m2").alias("m"),
                            (F.col("m2") < F.col("m")).alias("changed")))
-            new = _persist(new)
-            if new.where("changed").isEmpty():
+            new, sizes = _persist_counted(new, changed=F.col("changed"))
+            if sizes["changed"] == 0:
                 state = new
                 break
             state = new.drop("changed")
