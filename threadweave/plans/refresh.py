@@ -106,9 +106,12 @@ def _next_month(state: dict[str, DataFrame], records: DataFrame, store_path: str
     keys = checkpoint(keys)
     new_docs = checkpoint(S.group_documents(groups.join(keys, on="match_group", how="left_semi")))
     old_docs = state["documents"].join(keys, on="match_group", how="left_semi")
-    diff = S.store_diff(old_docs, new_docs)
-    republish = diff.where(F.col("status").isin("added", "changed")).select("match_group")
-    vanished = diff.where(F.col("status") == "kept").select("match_group")
+    # Both sides come from the same serialiser, so equal rows give equal text
+    # and a string comparison per key decides what changed.
+    both = (old_docs.select("match_group", F.col("document").alias("old"))
+            .join(new_docs.select("match_group", F.col("document").alias("new")), on="match_group", how="full_outer"))
+    republish = both.where(F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))).select("match_group")
+    vanished = both.where(F.col("new").isNull()).select("match_group")
     S.publish_groups(new_docs.join(republish, on="match_group", how="left_semi"), store_path, remove=vanished)
     _keep(state["documents"].join(keys, on="match_group", how="left_anti").unionByName(new_docs), folder, "documents")
     _keep(tops.join(scope, on="id", how="left_anti").unionByName(_tops(part)), folder, "tops")
