@@ -28,9 +28,10 @@ def reference_sql(name: str, profile: str = "default") -> str:
     """The DuckDB text of ``sql/<name>.sql`` with the profile's parameters."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     params = dict(PROFILE_PARAMS[profile])
-    if "{latest_clean}" in text:
-        prefix = (SQL_DIR / "latest_clean.sql").read_text().replace("{pattern}", params["pattern"])
-        text = text.replace("{latest_clean}", prefix)
+    for shared in ("latest_clean", "components"):
+        if "{" + shared + "}" in text:
+            prefix = (SQL_DIR / f"{shared}.sql").read_text().replace("{pattern}", params["pattern"])
+            text = text.replace("{" + shared + "}", prefix)
     for key, value in params.items():
         text = text.replace("{" + key + "}", str(value))
     return text
