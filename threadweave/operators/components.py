@@ -44,6 +44,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _fingerprint(e: DataFrame) -> tuple[int, int]:
+    """Number of edges and a sum of their hashes, to tell whether a round changed the edge set."""
+    row = e.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")).first()
+    return row["n"], int(row["sum"] or 0)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, id: str = "id",
                          src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertices`` with ``component``: the smallest vertex id of its connected set.
@@ -57,13 +63,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id: str = "id",
          .join(ids.withColumnRenamed("u", "v"), on="v", how="left_semi")
          .where(F.col("u") != F.col("v"))
          .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    e = checkpoint(e)
-    while True:
-        nxt = checkpoint(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
+    e, before = checkpoint(e), None
+    while (now := _fingerprint(e)) != before and now[0]:
+        e, before = checkpoint(_small_star(_large_star(e))), now
     # After convergence every non-minimal vertex has one edge, to its minimum.
     label = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("component"))
     label = label.groupBy("u").agg(F.min("component").alias("component"))
