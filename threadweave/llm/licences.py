@@ -17,7 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +44,15 @@ def _words(text: str | None) -> list[bytes]:
 
 def _word_counts(documents: DataFrame, known: set[bytes]) -> dict[bytes, int]:
     """How often each of the templates' words occurs in all texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                total.update(filter(known.__contains__, _words(text)))
-        yield pd.DataFrame({"word": [w.decode() for w in total], "n": list(total.values())}, columns=["word", "n"])
+            for text in batch.column(0):
+                total.update(filter(known.__contains__, _words(text.as_py())))
+        yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in total], pa.string()),
+                                          pa.array(list(total.values()), pa.int64())], ["word", "n"])
 
-    rows = documents.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return {row["word"].encode(): row["n"] for row in rows.collect()}
 
 
@@ -64,11 +65,14 @@ def _blocks(documents: DataFrame, orders: dict[int, list[bytes]], needed: dict[i
     """
     ranks = {length: {word: i for i, word in enumerate(order)} for length, order in orders.items()}
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kinds = [("key", pa.int64()), ("length", pa.int32()), ("start", pa.int64()), ("at", pa.list_(pa.int64())),
+             ("found", pa.list_(pa.string())), ("words", pa.list_(pa.string()))]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text in zip(batch["key"], batch["text"]):
-                words = _words(text)
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = _words(text.as_py())
                 for length, rank in ranks.items():
                     blocks: dict[int, list[int]] = {}
                     for i in [i for i, word in enumerate(words) if word in rank]:
@@ -79,9 +83,10 @@ def _blocks(documents: DataFrame, orders: dict[int, list[bytes]], needed: dict[i
                         if len(distinct) >= needed[length]:
                             rows.append((key, length, block * length, at, [words[i].decode() for i in at],
                                          [w.decode() for w in sorted(distinct, key=rank.__getitem__)]))
-            yield pd.DataFrame(rows, columns=["key", "length", "start", "at", "found", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind)
+                                              for i, (_, kind) in enumerate(kinds)], [name for name, _ in kinds])
 
-    return documents.select("key", "text").mapInPandas(
+    return documents.select("key", "text").mapInArrow(
         cut, "key long, length int, start long, at array<long>, found array<string>, words array<string>")
 
 

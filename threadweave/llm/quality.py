@@ -163,8 +163,9 @@ def quality_of(views: dict[str, View], spark: SparkSession) -> Column:
         for row in zip(text, source, lang):
             odds = [shared.value[v].log_odds(x) for v, x in zip(VIEWS, _features(*row))]
             rows.append((sum(odds) if (row[0] or "").strip() else -np.inf, *odds))
-        return pd.DataFrame(1 / (1 + np.exp(-np.clip(np.array(rows).reshape(-1, 3), -700, 700))),
-                            columns=["score", "text_score", "meta_score"])
+        table = np.array(rows).reshape(-1, 3)
+        chances = np.where(np.isneginf(table), 0.0, 1 / (1 + np.exp(-np.clip(table, -700, 700))))
+        return pd.DataFrame(chances, columns=["score", "text_score", "meta_score"])
 
     return judge("text", "source", "lang")
 

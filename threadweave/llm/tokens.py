@@ -28,7 +28,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A word takes a step for each merge, so longer ones go to the library's own heap-based merge.
 LONG_WORD_BYTES = 200
 #: Documents are encoded together up to this many words.
-BATCH_WORDS = 4_000_000
+BATCH_WORDS = 2_000_000
+#: Distinct words that are merged at the same time.
+MERGED_WORDS = 50_000
 NO_MERGE = np.int64(1) << 40
 
 
@@ -84,19 +86,24 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
         merge = merger(ranks)
         encoder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-        def word_tokens(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            """The words' token ids, one after another, and where each word's begin."""
+        def word_tokens(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The words' token ids, one after another, and where each word's begin and how many they are."""
             ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
             data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
             sizes = np.diff(ends)
             long = sizes > LONG_WORD_BYTES
-            tokens, counts = merge(data[~np.repeat(long, sizes)], np.where(long, 0, sizes))
-            starts = np.cumsum(counts) - counts
+            tokens, counts = [], np.zeros(len(sizes), np.int64)
+            for lo in range(0, len(sizes), MERGED_WORDS):
+                part = slice(lo, lo + MERGED_WORDS)
+                mine = data[ends[lo] - ends[0]:ends[min(lo + MERGED_WORDS, len(sizes))] - ends[0]]
+                made, counts[part] = merge(mine[~np.repeat(long[part], sizes[part])], np.where(long, 0, sizes)[part])
+                tokens.append(made.astype(np.int32))
+            starts, end = np.cumsum(counts) - counts, int(counts.sum())
             for i in np.flatnonzero(long):
-                own = encoder.encode_ordinary(words[int(i)].as_py())
-                starts[i], counts[i] = len(tokens), len(own)
-                tokens = np.concatenate([tokens, own])
-            return tokens.astype(np.int32), starts, counts
+                own = np.array(encoder.encode_ordinary(words[int(i)].as_py()), np.int32)
+                starts[i], counts[i], end = end, len(own), end + len(own)
+                tokens.append(own)
+            return np.concatenate([np.empty(0, np.int32), *tokens]), starts, counts
 
         for batch in batches:
             counts = np.diff(batch.column(1).offsets.to_numpy())
@@ -125,11 +132,14 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """doc_id, token_ids and ``decoded``: the bytes that each row's token ids stand for."""
-    pieces = {rank: token for token, rank in read_ranks(rank_file).items()}
+    ranks = read_ranks(rank_file)
+    pieces = np.full(max(ranks.values()) + 1, b"", object)
+    for token, rank in ranks.items():
+        pieces[rank] = token
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, ids.values.to_pylist())) for ids in batch.column(1)]
+            texts = [b"".join(pieces[ids.values.to_numpy()]) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              ["doc_id", "token_ids", "decoded"])
 
