@@ -2,12 +2,4 @@
 
 Each module is one job: a DataFrame function with its own parameters, and a
 function of ``(spark, data_dir)`` that applies it to the tables of a folder.
-Functions that run on executors are shipped with the job, so executors need
-Python, numpy and pyarrow, but not this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
