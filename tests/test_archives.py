@@ -113,3 +113,24 @@ def test_empty_range_writes_nothing(spark, tmp_dir):
     dst = os.path.join(tmp_dir, "landing")
     out = A.ingest_archives(lines, files, "2006-02", "2006-02", dst=dst)
     assert out.count() == 0 and not os.path.exists(dst)
+
+
+def test_only_one_whole_object_is_a_record(spark):
+    # Deliberately damaged lines.
+    bad = ['{"id":"a"},"y":1', '{"id":"a"},"x":{"id":"b"}', "{'id':'a'}", '{"id":"a","score":NaN}', '{"id":"a"} z']
+    lines = spark.createDataFrame([(i, "f", x) for i, x in enumerate([*bad, ' {"id":"a"}\r'])],
+                                  "line_id long, file_name string, line string")
+    assert [r["line_id"] for r in A.records(lines).collect()] == [len(bad)]
+
+
+def test_creation_month_is_utc_and_safe(spark):
+    from threadweave.functions.months import created_month
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        times = ["1136073600", "99999999999999", "00000000001136073600", "9" * 40, "-1", "x", None]
+        rows = spark.createDataFrame([(t,) for t in times], "t string").select(created_month("t").alias("m")).collect()
+        assert [r["m"] for r in rows] == ["2006-01", None, "2006-01", None, "1969-12", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -94,3 +94,19 @@ def test_mention_counts_survive_restart(spark, tmp_dir):
     write_parts(spark, rows, src, 25, len(rows), 4)
     got = {(r.created_month, r.target): r.n_mentions for r in run_mention_counts(spark, src, work, 1).collect()}
     assert got == expected_counts(rows)
+
+
+def test_streams_read_tables_of_several_files(spark, data_root, tmp_dir):
+    from threadweave.plans import staging
+    from threadweave.streaming.counts import stream_mention_counts
+    from threadweave.streaming.ingest import stream_archive_ingest
+
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("archive_lines", "archive_files"):
+        table = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(tmp_dir, f"{name}.parquet"))
+    for job in (stream_mention_counts, stream_archive_ingest):
+        found = sorted(map(str, job(spark, tmp_dir).collect()))
+        assert found and found == sorted(map(str, job(spark, source).collect()))
+    assert found == sorted(map(str, staging.ingest_archives(spark, source).collect()))
+    assert staging.ingest_archives(spark, source, "2006-01", "2006-01").count() == 0

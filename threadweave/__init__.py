@@ -15,6 +15,15 @@ Every step is a DataFrame function that runs on stock Spark:
   chains, graph export
 * ``threadweave.plans``     whole jobs and reports over the tables
 * ``threadweave.streaming`` continuous ingest and running link counts
+
+Functions that run on executors are shipped with the job, so executors need the
+third-party libraries but not this package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -27,8 +27,6 @@ CANDIDATE = "(?:^|[^A-Za-z0-9_])(?=r/([^ \\t\\n\\r\\f\\x0B]+))"
 # An acceptable store key: non-empty, ASCII letters, digits and _ only.
 STORE_KEY = "\\A[A-Za-z0-9_]+\\z"
 
-PATTERNS = {"exact": EXACT, "embedded": EMBEDDED}
-
 
 def link_target(body: Column | str, pattern: str = EXACT, group: int = 1) -> Column:
     """The first link target in ``body``: '' when there is none, NULL for NULL."""

@@ -6,21 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Unix seconds at which the years 1 and 10000 begin.
+FIRST_SECOND, END_SECOND = -62135596800, 253402300800
+
+
 def created_month(created_utc: Column | str) -> Column:
-    """'YYYY-MM' of a creation time given as integer Unix seconds in text.
+    """'YYYY-MM' in UTC of a creation time given as integer Unix seconds in text.
 
-    NULL or text that is not an integer gives NULL.
+    NULL, text that is not an integer and times outside the years 1 to 9999 give
+    NULL. The session's time zone has no influence.
     """
     c = F.col(created_utc) if isinstance(created_utc, str) else created_utc
-    secs = F.when(c.rlike("\\A-?[0-9]{1,18}\\z"), c.try_cast("bigint"))
-    ts = F.timestamp_seconds(secs)
-    return F.date_format(ts, "yyyy-MM")
-
-
-def created_month_start(created_utc: Column | str) -> Column:
-    """First day of the creation month, as a date."""
-    m = created_month(created_utc)
-    return F.to_date(F.concat(m, F.lit("-01")))
+    secs = F.when(c.rlike("\\A-?[0-9]+\\z"), c.try_cast("decimal(38,0)"))
+    days = F.when((secs >= FIRST_SECOND) & (secs < END_SECOND), F.floor(secs.cast("bigint") / 86400).cast("int"))
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM")
 
 
 def archive_month(archive_file: Column | str) -> Column:

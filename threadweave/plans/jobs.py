@@ -12,6 +12,7 @@ work folder, so a rerun after a stop starts at the first unfinished stage.
 from __future__ import annotations
 
 import argparse
+import json
 import os
 from collections.abc import Callable
 
@@ -40,6 +41,15 @@ class StageStore:
     def path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
 
+    def bind(self, settings: str) -> None:
+        """Tie the work folder to the settings of its first run; refuse any others."""
+        if not self.done("settings"):
+            self.spark.createDataFrame([(settings,)], "value string").write.mode("overwrite").text(self.path("settings"))
+            self.mark("settings")
+        made_with = self.spark.read.text(self.path("settings")).first()["value"]
+        if made_with != settings:
+            raise ValueError(f"{self.work_dir} holds the stages of another run: {made_with}")
+
     def done(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         marker = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), "_STAGE_DONE"))
@@ -85,6 +95,7 @@ def run_build_groups(spark: SparkSession, source: str, store: str, work_dir: str
     """
     opts = PROFILES[profile]
     stages = StageStore(spark, work_dir)
+    stages.bind(json.dumps({"source": source, "source_kind": source_kind, "store": store, "profile": profile}))
     raw, order = read_source(spark, source, source_kind)
     clean = stages.table("clean", lambda: C.latest_clean(raw, order=order)
                          .withColumn("match", link_target("body", opts["pattern"])))

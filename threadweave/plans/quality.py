@@ -29,7 +29,7 @@ def write_latest_versions(merged: DataFrame, path: str, buckets: int = 64) -> No
     same records again leaves the table unchanged.
     """
     (merged.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-     .repartition("bucket").sortWithinPartitions("id")
+     .hint("rebalance", "bucket").sortWithinPartitions("bucket", "id")
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
@@ -88,8 +88,3 @@ def valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_comments(spark, data_dir)
     found = raw.select(F.explode(link_candidates("body")).alias("candidate")).distinct()
     return found.select("candidate", is_store_key("candidate").alias("valid"))
-
-
-def merged_ids(raw: DataFrame) -> DataFrame:
-    """One record per id, the greatest retrieved_on (NULL lowest)."""
-    return latest_by(raw, "id", ["retrieved_on"])

@@ -34,7 +34,10 @@ def ingest_archives(spark: SparkSession, data_dir: str, start: str = START, end:
     landing = dst or scratch_path(spark, "landing")
     A.ingest_archives(archive_lines(spark, data_dir), archive_files(spark, data_dir), start, end,
                       dst=landing, quarantine=landing + "-quarantine")
-    landed = spark.read.parquet(landing)
+    if start == end:
+        return A.ingest_archives(archive_lines(spark, data_dir), archive_files(spark, data_dir), start, end)
+    landed = spark.read.parquet(landing).where(
+        (F.col("month") >= F.lit(start + "-01").cast("date")) & (F.col("month") < F.lit(end + "-01").cast("date")))
     return landed.select("line_id", F.col("month").cast("date").alias("month"), *RAW_COLUMNS)
 
 

@@ -75,8 +75,9 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     trimmed = F.trim(F.col(line), F.lit(WHITESPACE))
     wrapped = F.concat(F.lit('{"x":'), F.col(line), F.lit(',"' + _SENTINEL + '":1}'))
-    parsed = F.from_json(wrapped, _WRAPPED)
-    whole = (parsed[_SENTINEL] == 1) & parsed["x"].isNotNull() & trimmed.startswith("{")
+    parsed = F.from_json(wrapped, _WRAPPED, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("x"), F.lit(_SENTINEL))
+    whole = (parsed[_SENTINEL] == 1) & parsed["x"].isNotNull() & trimmed.startswith("{") & alone
     kind = (F.when(F.coalesce(trimmed, F.lit("")) == "", F.lit("blank"))
             .when(F.coalesce(whole, F.lit(False)), F.lit("record"))
             .otherwise(F.lit("malformed")))
@@ -114,7 +115,7 @@ def ingest_archives(lines: DataFrame, files: DataFrame, start: str, end: str,
     parsed = parse_lines(chosen)
     out = parsed.where(F.col("kind") == "record").select("line_id", "month", *RAW_COLUMNS)
     if dst is not None:
-        (out.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (out.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(dst))
     if quarantine is not None:
         (parsed.where(F.col("kind") != "record").select("line_id", "file_name", "kind", "month")

@@ -11,6 +11,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """The table as a pattern for streaming reads, which take a plain path for a folder but not for a file."""
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))

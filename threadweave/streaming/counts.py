@@ -22,6 +22,7 @@ from threadweave.functions.links import EXACT, link_target
 from threadweave.functions.months import created_month
 from threadweave.session import scratch_path
 from threadweave.sources import archives as A
+from threadweave.sources.tables import table_files
 from threadweave.streaming.ingest import line_stream
 
 DELTA_SCHEMA = "created_month string, target string, delta int"
@@ -63,13 +64,12 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def start_mention_counts(spark: SparkSession, source_dir: str, deltas: str, checkpoint_dir: str,
-                         files_per_batch: int | None = None, available_now: bool = True,
-                         name_glob: str | None = None):
+                         files_per_batch: int | None = None, available_now: bool = True):
     """Start the streaming query writing count deltas to ``deltas``."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    recs = A.records(line_stream(spark, source_dir, files_per_batch, name_glob)).where(F.col("id").isNotNull())
+    recs = A.records(line_stream(spark, source_dir, files_per_batch)).where(F.col("id").isNotNull())
     rows = recs.select("id", "line_id", "retrieved_on", created_month("created_utc").alias("created_month"),
                        link_target("body", EXACT).alias("target"))
     changes = rows.groupBy("id").applyInPandasWithState(
@@ -88,11 +88,10 @@ def read_counts(spark: SparkSession, deltas: str) -> DataFrame:
 
 
 def run_mention_counts(spark: SparkSession, source_dir: str, work_dir: str,
-                       files_per_batch: int | None = None, name_glob: str | None = None) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Process every line available under ``source_dir`` and return the counts."""
     deltas = os.path.join(work_dir, "deltas")
-    q = start_mention_counts(spark, source_dir, deltas, os.path.join(work_dir, "checkpoint"), files_per_batch,
-                             name_glob=name_glob)
+    q = start_mention_counts(spark, source_dir, deltas, os.path.join(work_dir, "checkpoint"), files_per_batch)
     q.awaitTermination()
     return read_counts(spark, deltas)
 
@@ -100,4 +99,4 @@ def run_mention_counts(spark: SparkSession, source_dir: str, work_dir: str,
 def stream_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's archive lines and return the running link counts."""
     work = scratch_path(spark, "stream-counts")
-    return run_mention_counts(spark, data_dir, work, name_glob="archive_lines.parquet")
+    return run_mention_counts(spark, table_files(data_dir, "archive_lines"), work)
