@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +85,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merge = merger(ranks)
-        encoder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoder = cache(lambda: tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
 
         def word_tokens(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             """The words' token ids, one after another, and where each word's begin and how many they are."""
@@ -100,7 +101,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
                 tokens.append(made.astype(np.int32))
             starts, end = np.cumsum(counts) - counts, int(counts.sum())
             for i in np.flatnonzero(long):
-                own = np.array(encoder.encode_ordinary(words[int(i)].as_py()), np.int32)
+                own = np.array(encoder().encode_ordinary(words[int(i)].as_py()), np.int32)
                 starts[i], counts[i], end = end, len(own), end + len(own)
                 tokens.append(own)
             return np.concatenate([np.empty(0, np.int32), *tokens]), starts, counts
@@ -130,36 +131,45 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
         encode_batches, "doc_id long, token_ids array<int>")
 
 
-def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """doc_id, token_ids and ``decoded``: the bytes that each row's token ids stand for."""
+def _decoder(rank_file: str) -> Callable[[np.ndarray], bytes]:
+    """A function from token ids to the bytes that they stand for."""
     ranks = read_ranks(rank_file)
     pieces = np.full(max(ranks.values()) + 1, b"", object)
     for token, rank in ranks.items():
         pieces[rank] = token
+    return lambda ids: b"".join(pieces[ids])
+
+
+def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """doc_id, token_ids and ``decoded``: the bytes that each row's token ids stand for."""
+    decoded = _decoder(rank_file)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(pieces[ids.values.to_numpy()]) for ids in batch.column(1)]
+            texts = [decoded(ids.values.to_numpy()) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(join, "doc_id long, token_ids array<int>, decoded binary")
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [x.values.to_numpy() for x in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
-            pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids], pa.string()),
-            pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column(2)], pa.string())],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
 def token_digests(documents: DataFrame, rank_file: str) -> DataFrame:
     """Encode and decode all texts: doc_id, n_tokens, ids_sha256 (ids as little-endian 32-bit integers), decoded_sha256."""
-    return decode(encode(documents, rank_file), rank_file).mapInArrow(
-        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    decoded = _decoder(rank_file)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for ids in (x.values.to_numpy() for x in batch.column(1)):
+                rows.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                             hashlib.sha256(decoded(ids)).hexdigest()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array([row[i] for row in rows], kind)
+                                    for i, kind in enumerate((pa.int64(), pa.string(), pa.string())))],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encode(documents, rank_file).mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
