@@ -2,21 +2,18 @@
 
 Every id counts once, as its record of greatest retrieved_on (NULL lowest,
 ties to the greatest line_id). A later crawl can change or remove a link, and
-a late record can belong to an earlier month, so the counts need retractions:
-a keyed state per id (``applyInPandasWithState``) remembers what the id
-currently contributes and emits -1/+1 deltas when a better record arrives.
-The deltas go to an exactly-once file sink; the counts are their sums.
+a late record can belong to an earlier month. A streaming aggregate keeps the
+best record of each id; the ids that a batch touches go to a change log, in a
+folder of that batch, so a batch repeated after a stop replaces what it wrote.
+The counts take the best logged record of each id.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from threadweave.functions.links import EXACT, link_target
 from threadweave.functions.months import created_month
@@ -25,75 +22,48 @@ from threadweave.sources import archives as A
 from threadweave.sources.tables import table_files
 from threadweave.streaming.ingest import line_stream
 
-DELTA_SCHEMA = "created_month string, target string, delta int"
-STATE_SCHEMA = "has_ret boolean, retrieved_on long, line_id long, created_month string, target string"
-
-
-def _rank(has_ret: bool, retrieved_on, line_id) -> tuple:
-    return (1 if has_ret else 0, int(retrieved_on) if has_ret else 0, int(line_id))
-
-
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for ret, lid, month, target in zip(pdf["retrieved_on"], pdf["line_id"], pdf["created_month"],
-                                           pdf["target"]):
-            has = ret is not None and not pd.isna(ret)
-            cand = (_rank(has, ret, lid), has, ret, lid, month, target)
-            if best is None or cand[0] > best[0]:
-                best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and _rank(old[0], old[1], old[2]) >= best[0]:
-        return
-    out = []
-
-    def counted(month, target):
-        return month is not None and not pd.isna(month) and target is not None and target != ""
-
-    if old is not None and counted(old[3], old[4]):
-        out.append((old[3], old[4], -1))
-    _, has, ret, lid, month, target = best
-    if counted(month, target):
-        out.append((month, target, 1))
-    state.update((bool(has), int(ret) if has else None, int(lid),
-                  None if month is None or pd.isna(month) else month, target))
-    if out:
-        yield pd.DataFrame(out, columns=["created_month", "target", "delta"])
-
-
-def start_mention_counts(spark: SparkSession, source_dir: str, deltas: str, checkpoint_dir: str,
+CHANGE_SCHEMA = "id string, retrieved_on long, line_id long, created_month string, target string"
+
+
+def _best_by_id(rows: DataFrame) -> DataFrame:
+    """(id, best). Structs compare field by field with NULL lowest, and line_id is unique."""
+    return rows.groupBy("id").agg(
+        F.max(F.struct("retrieved_on", "line_id", "created_month", "target")).alias("best"))
+
+
+def start_mention_counts(spark: SparkSession, source_dir: str, changes: str, checkpoint_dir: str,
                          files_per_batch: int | None = None, available_now: bool = True):
-    """Start the streaming query writing count deltas to ``deltas``."""
+    """Start the streaming query that logs the best record of every touched id under ``changes``."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     recs = A.records(line_stream(spark, source_dir, files_per_batch)).where(F.col("id").isNotNull())
     rows = recs.select("id", "line_id", "retrieved_on", created_month("created_utc").alias("created_month"),
                        link_target("body", EXACT).alias("target"))
-    changes = rows.groupBy("id").applyInPandasWithState(
-        _fold, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    w = (changes.writeStream.format("parquet").option("path", deltas)
-         .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        batch.select("id", "best.*").write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
+
+    w = (_best_by_id(rows).writeStream.foreachBatch(log)
+         .option("checkpointLocation", checkpoint_dir).outputMode("update"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-def read_counts(spark: SparkSession, deltas: str) -> DataFrame:
-    """Current counts from the delta log: (created_month, target, n_mentions)."""
-    d = spark.read.schema(DELTA_SCHEMA).parquet(deltas)
-    return (d.groupBy("created_month", "target").agg(F.sum("delta").cast("long").alias("n_mentions"))
-            .where(F.col("n_mentions") > 0))
+def read_counts(spark: SparkSession, changes: str) -> DataFrame:
+    """Current counts from the change log: (created_month, target, n_mentions)."""
+    best = _best_by_id(spark.read.schema(CHANGE_SCHEMA).parquet(changes)).select("best.*")
+    return (best.where(F.col("created_month").isNotNull() & (F.col("target") != ""))
+            .groupBy("created_month", "target").agg(F.count(F.lit(1)).alias("n_mentions")))
 
 
 def run_mention_counts(spark: SparkSession, source_dir: str, work_dir: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Process every line available under ``source_dir`` and return the counts."""
-    deltas = os.path.join(work_dir, "deltas")
-    q = start_mention_counts(spark, source_dir, deltas, os.path.join(work_dir, "checkpoint"), files_per_batch)
+    changes = os.path.join(work_dir, "changes")
+    q = start_mention_counts(spark, source_dir, changes, os.path.join(work_dir, "checkpoint"), files_per_batch)
     q.awaitTermination()
-    return read_counts(spark, deltas)
+    return read_counts(spark, changes)
 
 
 def stream_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
