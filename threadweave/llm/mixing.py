@@ -118,8 +118,10 @@ def _slots(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
         .withColumn("last_at", _permuted(F.col("blocks") - 1, F.col("blocks"),
                                          (F.lit(seed), F.col("source_no"), F.col("passes")), backwards=True))
         .withColumn("shards", F.ceil(F.sum("n").over(Window.partitionBy()) / SLOTS_PER_SHARD)))
+    # A given number of partitions stays: each small row becomes RUN slots, so merging partitions by size would be wrong.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (sources.where("n > 0").withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {RUN}"))))
-            .repartition("source_no", "run"))
+            .repartition(tasks, "source_no", "run"))
     slots = runs.withColumn("slot", F.explode(F.sequence(
         F.col("run") * RUN, F.least(F.col("n"), (F.col("run") + 1) * RUN) - 1)))
     at = F.col("slot") % F.col("blocks")
@@ -137,7 +139,8 @@ def _mix(placed: DataFrame, targets: DataFrame, block_words: int, seed: int) ->
     first, last = F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")
     pieces = (placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
               .withColumn("from", F.greatest("start", F.col("block") * block_words)))
-    slots = _slots(targets, block_words, seed)
+    # Slots grow with the corpus, which Spark's estimate from one row per source misses; so they are never broadcast.
+    slots = _slots(targets, block_words, seed).hint("merge")
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("takes"))
     return (pieces.join(slots, ["source_no", "block"]).withColumn("to", end).where(F.col("to") > F.col("from"))
             .select("shard", "slot", *PLACE, "pass", "doc_id", (F.col("from") - F.col("start")).alias("from_word"),
