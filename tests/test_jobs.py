@@ -1,7 +1,8 @@
 import os
 
 from threadweave.plans.conversations import Conversations
-from threadweave.plans.jobs import StageStore, run_build_groups
+from threadweave.plans.jobs import StageStore, build_groups_from_lines, run_build_groups
+from threadweave.sources import archives as A
 from threadweave.sources import store as S
 
 
@@ -41,3 +42,15 @@ def test_job_resumes_after_a_failed_stage(spark, data_root, tmp_dir, monkeypatch
     monkeypatch.setattr(jobs.R, "reply_walk", broken)
     groups = run_build_groups(spark, source, store, work)
     assert sorted(map(tuple, groups.collect())) == want
+
+
+def test_lines_are_grouped_published_and_set_aside(spark, data_root, tmp_dir):
+    folder = os.path.join(data_root, "sf0.01")
+    work, store = os.path.join(tmp_dir, "work"), os.path.join(tmp_dir, "store")
+    groups = build_groups_from_lines(spark, folder, work, store)
+    lines = spark.read.parquet(os.path.join(folder, "archive_lines.parquet"))
+    want = Conversations(A.records(lines), order=("retrieved_on", "line_id")).groups
+    assert sorted(map(str, groups.collect())) == sorted(map(str, want.collect()))
+    assert {r.match_group for r in S.read_store(spark, store).collect()} == {r.match_group for r in groups.collect()}
+    aside = spark.read.parquet(os.path.join(work, "quarantine"))
+    assert aside.count() == A.bad_lines(lines).count() > 0

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from threadweave.plans import conversations, graphs, quality, serving, staging
+from threadweave.plans import conversations, graphs, jobs, quality, serving, staging
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +14,7 @@ def odd(data_root):
 
 
 def test_flagship_invariants(spark, odd):
-    groups = conversations.build_groups(spark, odd)
+    groups = jobs.build_groups(spark, odd)
     assert groups.where(F.col("id").isNull() | F.col("match_group").isNull() | (F.col("match_group") == "")).count() == 0
     assert groups.groupBy("match_group", "id").count().where("count > 1").count() == 0
     assert groups.where(F.col("count") < 2).count() == 0

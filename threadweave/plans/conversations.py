@@ -181,21 +181,6 @@ def linked_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _conv(spark, data_dir).linked
 
 
-def build_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversations ending in a bare link, grouped by the linked community."""
-    return _conv(spark, data_dir).groups
-
-
-def build_groups_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship grouping with root paths of 2 to 10 steps."""
-    return _conv(spark, data_dir, "as_coded").groups
-
-
-def build_groups_embedded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship grouping with links found anywhere in a body."""
-    return _conv(spark, data_dir, "embedded").groups
-
-
 def comment_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth of every comment below its top-level comment, and which one that is."""
     return R.comment_depths(_conv(spark, data_dir).walk)

@@ -25,10 +25,11 @@ from threadweave.operators import replies as R
 from threadweave.operators.walk import load_walk, save_walk
 from threadweave.plans.conversations import LINKED_COLUMNS, PROFILES
 from threadweave.schemas import ARCHIVE_LINE_SCHEMA, GROUP_COLUMNS
-from threadweave.session import build_session
+from threadweave.session import build_session, scratch_path
 from threadweave.sources import archives as A
 from threadweave.sources import comments as C
 from threadweave.sources import store as S
+from threadweave.sources.tables import table_path
 
 
 class StageStore:
@@ -91,11 +92,14 @@ def run_build_groups(spark: SparkSession, source: str, store: str, work_dir: str
     """Build the groups of ``source`` and publish them into ``store``.
 
     Returns the groups table of the run. Rerunning with the same ``work_dir``
-    resumes after the last completed stage.
+    resumes after the last completed stage. Archive lines that give no record
+    are set aside in the stage ``quarantine``.
     """
     opts = PROFILES[profile]
     stages = StageStore(spark, work_dir)
     stages.bind(json.dumps({"source": source, "source_kind": source_kind, "store": store, "profile": profile}))
+    if source_kind == "lines":
+        stages.table("quarantine", lambda: A.bad_lines(spark.read.schema(ARCHIVE_LINE_SCHEMA).parquet(source)))
     raw, order = read_source(spark, source, source_kind)
     clean = stages.table("clean", lambda: C.latest_clean(raw, order=order)
                          .withColumn("match", link_target("body", opts["pattern"])))
@@ -113,6 +117,41 @@ def run_build_groups(spark: SparkSession, source: str, store: str, work_dir: str
     return groups
 
 
+def _run_over_table(spark: SparkSession, data_dir: str, work_dir: str | None, store: str | None,
+                    profile: str = "default", table: str = "raw_comments", kind: str = "records") -> DataFrame:
+    """The job over a table of ``data_dir``; by default in a new work folder that also holds the store."""
+    work = work_dir or scratch_path(spark, "build-groups")
+    return run_build_groups(spark, table_path(data_dir, table), store or os.path.join(work, "store"), work, profile, kind)
+
+
+def build_groups(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                 store: str | None = None) -> DataFrame:
+    """Conversations ending in a bare link, grouped by the linked community and published."""
+    return _run_over_table(spark, data_dir, work_dir, store)
+
+
+def build_groups_as_coded(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          store: str | None = None) -> DataFrame:
+    """The flagship job with root paths of 2 to 10 steps."""
+    return _run_over_table(spark, data_dir, work_dir, store, "as_coded")
+
+
+def build_groups_embedded(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          store: str | None = None) -> DataFrame:
+    """The flagship job with links found anywhere in a body."""
+    return _run_over_table(spark, data_dir, work_dir, store, "embedded")
+
+
+def build_groups_from_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                            store: str | None = None) -> DataFrame:
+    """The flagship job straight from raw archive lines of all files.
+
+    Among repeats, an id is its record of greatest retrieved_on (NULL lowest),
+    ties to the greatest line_id.
+    """
+    return _run_over_table(spark, data_dir, work_dir, store, table="archive_lines", kind="lines")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--source", required=True, help="landed records, JSON archives or archive lines")

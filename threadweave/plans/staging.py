@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadweave.plans.conversations import Conversations
 from threadweave.schemas import RAW_COLUMNS
 from threadweave.session import scratch_path
 from threadweave.sources import archives as A
@@ -46,13 +45,3 @@ def bad_archive_lines(spark: SparkSession, data_dir: str, quarantine: str | None
     target = quarantine or scratch_path(spark, "quarantine")
     A.bad_lines(archive_lines(spark, data_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
-
-
-def build_groups_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship grouping straight from raw archive lines of all files.
-
-    Among repeats, an id is its record of greatest retrieved_on (NULL lowest),
-    ties to the greatest line_id.
-    """
-    recs = A.records(archive_lines(spark, data_dir))
-    return Conversations(recs, order=("retrieved_on", "line_id")).groups
