@@ -46,6 +46,16 @@ def test_search_finds_the_nearest(spark, vectors):
     assert all(r["score"] == pytest.approx(scores[r["query_id"], r["vec_id"]]) for r in found)
 
 
+def test_copies_are_found_by_smallest_id(spark, vectors):
+    equal = np.concatenate([vectors[:50], np.repeat(vectors[50:51], 300, axis=0)])
+    found = nearest(_table(spark, equal), F.col("id") % 20 == 0, k=5).collect()
+    of = {q: [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in range(0, 350, 20)}
+    assert all(of[q] == [i for i in range(50, 56) if i != q][:5] for q in range(60, 350, 20))
+    scores = equal.astype(float) @ equal[:41:20].T.astype(float)
+    for column, q in enumerate((0, 20, 40)):
+        assert of[q] == sorted((i for i in range(350) if i != q), key=lambda i: (-round(scores[i, column], 9), i))[:5]
+
+
 def test_no_usable_rows(spark, vectors):
     assert group_embeddings(_table(spark, vectors[:0], [])).count() == 0
     assert nearest(_table(spark, vectors[:0]), F.col("id") % 20 == 0).count() == 0

@@ -4,7 +4,8 @@ Vectors are first compared within random blocks of cells around a few pivots,
 which gives each some neighbours. Then NN-descent improves the lists: the
 neighbours of a vector, in both directions, meet in a join and are compared with
 each other. A query starts from its own list and keeps looking at the neighbours
-of the best vectors it has found, until those have all been looked at.
+of the best vectors it has found, until those have all been looked at. Equal
+vectors are one in the graph, and each one found stands for all its copies.
 """
 
 from __future__ import annotations
@@ -128,24 +129,35 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     rows = checkpoint(usable(vectors))
     common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.where(F.size("vector") == (common["n"] if common else 0))
-    graph = neighbour_graph(rows)
-    asked = rows.where(queries).select(F.col("id").alias("query"), F.col("vector").alias("asked"))
-    links = graph.select("id", F.col("found.id").alias("links"))
+    # No result needs more than the k + 1 smallest ids of equal vectors, one of which may be the query's own.
+    alike = Window.partitionBy("vector").orderBy("id")
+    distinct = checkpoint(rows.withColumn("n", F.row_number().over(alike)).where(F.col("n") <= k + 1)
+                          .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("copies"))
+                          .select(F.col("copies")[0].alias("id"), "vector", "copies"))
+    links = neighbour_graph(distinct.select("id", "vector")).select("id", F.col("found.id").alias("links"))
+    wanted = rows.where(queries).select(F.col("id").alias("query_id"), F.col("vector").alias("asked"))
+    asked = checkpoint(distinct.join(wanted.select(F.col("asked").alias("vector")).distinct(), "vector", "left_semi")
+                       .select(F.col("id").alias("query"), F.col("vector").alias("asked")))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
 
     def score(pairs: DataFrame) -> DataFrame:
-        return pairs.join(asked, "query").join(rows, "id").select("query", "id", "asked", "vector").mapInArrow(
+        return pairs.join(asked, "query").join(distinct, "id").select("query", "id", "asked", "vector").mapInArrow(
             _scored, "query long, id long, score double")
 
-    pool = score(asked.join(links, asked["query"] == links["id"]).select("query", F.explode("links").alias("id")))
-    pool = checkpoint(pool.withColumn("open", F.lit(True)))
+    pool = checkpoint(score(asked.select("query", F.col("query").alias("id"))).withColumn("open", F.lit(True)))
     while pool.where("open").limit(1).count():
         new = (pool.where("open").select("query", "id").join(links, "id").select("query", F.explode("links").alias("id"))
-               .where("id != query").distinct().join(pool, ["query", "id"], "left_anti"))
+               .distinct().join(pool, ["query", "id"], "left_anti"))
         pool = checkpoint(pool.withColumn("open", F.lit(False)).union(score(new).withColumn("open", F.lit(True)))
-                          .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= max(WIDTH, k)).drop("rank"))
-    return (pool.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score"))
+                          .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= max(WIDTH, k + 1))
+                          .drop("rank"))
+    near = (pool.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
+            .join(distinct.select("id", "copies"), "id").select("query", "score", F.explode("copies").alias("id"))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
+            .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("near")))
+    others = F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, k)
+    return (wanted.join(asked.join(near, "query"), "asked").select("query_id", F.posexplode(others).alias("at", "one"))
+            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("one.id").alias("vec_id"), "one.score"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
