@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from threadweave.llm import neighbours
 from threadweave.llm.embeddings import group_embeddings
 from threadweave.llm.neighbours import nearest
 
@@ -56,6 +57,19 @@ def test_copies_are_found_by_smallest_id(spark, vectors):
         assert of[q] == sorted((i for i in range(350) if i != q), key=lambda i: (-round(scores[i, column], 9), i))[:5]
 
 
+def test_graph_of_split_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 20)
+    rows = np.random.default_rng(5).normal(size=(4000, 24))
+    rows[:500] = rows[0] + rows[:500] * 0.1
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "id long, vector array<double>")
+    scores = rows @ rows.T
+    np.fill_diagonal(scores, -2)
+    best = np.argsort(-scores, axis=1)[:, :10]
+    found = {r["id"]: {x["id"] for x in r["found"]} for r in neighbours.neighbour_graph(table).collect()}
+    assert np.mean([len(found[i] & set(best[i].tolist())) / 10 for i in range(len(rows))]) >= 0.95
+
+
 def test_no_usable_rows(spark, vectors):
     assert group_embeddings(_table(spark, vectors[:0], [])).count() == 0
     assert nearest(_table(spark, vectors[:0]), F.col("id") % 20 == 0).count() == 0

@@ -3,13 +3,15 @@
 Vectors are first compared within random blocks of cells around a few pivots,
 which gives each some neighbours. Then NN-descent improves the lists: the
 neighbours of a vector, in both directions, meet in a join and are compared with
-each other. A query starts from its own list and keeps looking at the neighbours
-of the best vectors it has found, until those have all been looked at. Equal
-vectors are one in the graph, and each one found stands for all its copies.
+each other, again and again until few lists change. A query starts from its own
+list and keeps looking at the neighbours of the best vectors it has found, until
+those have all been looked at. Equal vectors are one in the graph, and each one
+found stands for all its copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +26,12 @@ from threadweave.sources.tables import read_table
 
 #: Neighbours in a vector's list.
 LINKS = 32
+#: Fewest pivots, and the cells that a vector is in.
 PIVOTS, CELLS = 64, 4
 #: Vectors of a cell compared at once.
 BLOCK = 4000
-DESCENT_ROUNDS = 1
+#: Descent ends with a round that renews no more than this share of all links.
+FEW_NEW = 0.05
 #: Best vectors that a search looks at the neighbours of.
 WIDTH = 128
 LISTS = "id long, found array<struct<score:float,id:long>>"
@@ -63,27 +67,37 @@ def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _best(codes @ codes.T, ids, ids, LINKS // 2, piece["least"].to_numpy())
 
 
-def _merged(lists: DataFrame) -> DataFrame:
-    """One list for each id: the best of all its lists."""
+def _merged(lists: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """One list for each id, the best of all its lists, and how many of its links are not in ``before``."""
+    lists = lists.withColumn("old", F.lit(False))
+    if before is not None:
+        lists = lists.union(before.select("id", "found", F.lit(True)))
     both = F.array_distinct(F.flatten(F.collect_list("found")))
-    return lists.groupBy("id").agg(F.slice(F.sort_array(both, asc=False), 1, LINKS).alias("found"))
+    old = F.flatten(F.collect_list(F.when(F.col("old"), F.col("found.id"))))
+    return (lists.groupBy("id").agg(F.slice(F.sort_array(both, asc=False), 1, LINKS).alias("found"), old.alias("old"))
+            .select("id", "found", F.size(F.array_except("found.id", "old")).alias("new")))
 
 
-def neighbour_graph(vectors: DataFrame, rounds: int = DESCENT_ROUNDS) -> DataFrame:
+def neighbour_graph(vectors: DataFrame) -> DataFrame:
     """For each id of ``vectors`` (id, vector), its list ``found`` of near vectors, best first.
 
     One more coordinate gives all vectors the same length, so that those of the
     largest inner product are also the nearest.
     """
-    longest = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()[0] or 0.0
-    pivots = np.array([row["vector"] for row in vectors.orderBy(F.xxhash64("id")).limit(PIVOTS).collect()])
+    total, longest = vectors.agg(
+        F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
+    longest = longest or 0.0
+    # A cell of the usual size fills half a block.
+    n_pivots = max(PIVOTS, math.ceil(total * CELLS / (BLOCK / 2)))
+    pivots = np.array([row["vector"] for row in vectors.orderBy(F.xxhash64("id")).limit(n_pivots).collect()])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = as_matrix(batch.column(1))
-            cells = np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :CELLS]
+            cells = np.concatenate([np.argsort(-(rows[i:i + 500] @ pivots.T), axis=1, kind="stable")[:, :CELLS]
+                                    for i in range(0, len(rows), 500)])
             rest = np.sqrt(np.maximum(0, longest - (rows * rows).sum(axis=1, keepdims=True)))
             codes = np.concatenate([rows, rest], axis=1).astype(np.float32)
             yield pa.RecordBatch.from_arrays([
@@ -96,7 +110,7 @@ def neighbour_graph(vectors: DataFrame, rounds: int = DESCENT_ROUNDS) -> DataFra
     dealt = (placed.select("id", "code", F.explode("cells").alias("group")).join(sizes, "group")
              .select("group", F.pmod(F.xxhash64("id", "group"), "blocks").alias("low"), F.lit(0).alias("high"), "id", "code"))
     graph = checkpoint(_merged(together(dealt).mapInArrow(_in_cells, LISTS)))
-    for _ in range(rounds):
+    while True:
         links = graph.select("id", F.explode("found").alias("to")).select("id", F.col("to.id").alias("to"))
         few = Window.partitionBy("id").orderBy(F.xxhash64("id", "to"))
         back = (links.select(F.col("to").alias("id"), F.col("id").alias("to"))
@@ -105,8 +119,10 @@ def neighbour_graph(vectors: DataFrame, rounds: int = DESCENT_ROUNDS) -> DataFra
         known = placed.join(graph, "id").select("id", "code", F.when(
             F.size("found") >= LINKS, F.element_at("found", -1)["score"]).otherwise(float("-inf")).alias("least"))
         meeting = around.join(known, "id").withColumns({"low": F.lit(0), "high": F.lit(0)})
-        graph = checkpoint(_merged(together(meeting).mapInArrow(_around, LISTS).union(graph)))
-    return graph
+        graph = checkpoint(_merged(together(meeting).mapInArrow(_around, LISTS), graph))
+        new, links = graph.agg(F.sum("new"), F.sum(F.size("found"))).first()
+        if (new or 0) <= FEW_NEW * (links or 0):
+            return graph.select("id", "found")
 
 
 def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
