@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadweave.llm.words import words
+from threadweave.llm.words import gathered, words
 from threadweave.session import checkpoint
 from threadweave.sources.tables import read_table
 
@@ -182,12 +182,9 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, longest: int = S
             whole = any(pc.any(pc.match_substring(batch.column(1), token)).as_py() for token in added)
             for part in words(batch.column(1), marks=not whole):
                 ids, sizes = _encoded(tokenizer, part.distinct)
-                begins, rows = np.cumsum(sizes) - sizes, []
+                rows = []
                 for doc_id, first, last in zip(batch.column(0)[part.rows].to_pylist(), part.starts, part.starts[1:]):
-                    word = part.index[first:last]
-                    n = sizes[word]
-                    places = np.arange(n.sum()) + np.repeat(begins[word] - np.cumsum(n) + n, n)
-                    tokens = np.append(ids[places], np.uint32(END_ID)).astype("<u4")
+                    tokens = np.append(gathered(ids, sizes, part.index[first:last]), np.uint32(END_ID)).astype("<u4")
                     cuts = [0, *range((len(tokens) - 1) % longest + 1, len(tokens) + 1, longest)]
                     rows += [(doc_id, i, a, b - a, tokens[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)

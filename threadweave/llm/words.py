@@ -77,3 +77,9 @@ def words(texts: pa.Array, marks: bool = False) -> Iterator[Words]:
                                             texts.buffers()[2]).dictionary_encode()
         yield Words(slice(int(first), int(last)), coded.dictionary, coded.indices.to_numpy(),
                     np.searchsorted(cuts, ends[first:last + 1]))
+
+
+def gathered(values: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The values of the words at ``index``, where each word has ``sizes`` values, one word after another."""
+    begins, n = np.cumsum(sizes) - sizes, sizes[index]
+    return values[np.arange(n.sum()) + np.repeat(begins[index] - np.cumsum(n) + n, n)]
