@@ -67,6 +67,9 @@ class Vocabulary:
     def spells(self, tokens: Tokens, wanted: list[bytes]) -> np.ndarray:
         """Whether the tokens of each word decode to it."""
         stops = np.cumsum(tokens.sizes)
+        sizes = np.bincount(np.repeat(np.arange(len(wanted)), tokens.sizes), self.lengths[tokens.ids], len(wanted))
+        if (sizes == [len(word) for word in wanted]).all() and b"".join(self.bytes[tokens.ids]) == b"".join(wanted):
+            return np.full(len(wanted), True)
         return np.array([b"".join(self.bytes[tokens.ids[stop - n:stop]]) == word
                          for word, stop, n in zip(wanted, stops, tokens.sizes)], bool)
 
@@ -111,8 +114,8 @@ class Aligner:
         # The model adds the first space itself.
         found = [word.pieces for word in self.pieces.encode([word[1:] for word in some], return_type="proto", num_threads=1)]
         sizes = np.array([len(word) for word in found])
-        both = np.array([(piece.id, piece.end + 1) for word in found for piece in word], np.int64).reshape(-1, 2)
-        return Tokens(both[:, 0], sizes, both[:, 1])
+        both = np.fromiter((piece.id << 32 | piece.end + 1 for word in found for piece in word), np.int64, sizes.sum())
+        return Tokens(both >> 32, sizes, both & 0xFFFFFFFF)
 
     def align(self, some: list[str]) -> AlignedWords:
         """The alignment of each word; one that either tokenizer changes is not good and has no tokens."""
@@ -164,13 +167,13 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                         for at in range(0, len(part.distinct), ENCODED)]
                 found = AlignedWords(*(np.concatenate([getattr(x, field.name) for x in some] or [np.empty(0, np.int64)])
                                        for field in fields(AlignedWords)))
-                rows = []
+                rows, stops = [], np.cumsum(found.n_links)
                 for doc_id, first, last in zip(batch.column(0)[part.rows].to_pylist(), part.starts, part.starts[1:]):
                     word = part.index[first:last]
                     if not found.good[word].all():
                         word = word[:0]
                     rows.append((doc_id, found.a_tokens[word].sum(), found.b_tokens[word].sum(),
-                                 b"".join(found.groups[word])[:-1], gathered(found.links, found.n_links, word)))
+                                 b"".join(found.groups[word])[:-1], gathered(found.links, stops, found.n_links, word)))
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
                         rows = []

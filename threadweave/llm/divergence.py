@@ -19,8 +19,8 @@ from threadweave.llm.text import LOWER, UPPER
 from threadweave.session import checkpoint
 from threadweave.sources.tables import read_table
 
-#: Letters A-Z and a-z, and everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms are of letters A-Z and a-z, and of everything beyond ASCII; this is what stands between them.
+BREAK = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCUMENTS = 10
 #: Terms listed for each source.
 TOP_TERMS = 10
@@ -47,7 +47,7 @@ def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tup
     the second has lang, term_no and term.
     """
     spark = documents.sparkSession
-    terms = F.regexp_extract_all(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), F.lit(TERM), F.lit(0))
+    terms = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), BREAK), "")
     # Terms hold no space, so the last one ends the language.
     named = documents.select(*_group(), F.transform(terms, lambda term: F.concat(_lang(), F.lit(" "), term)).alias("terms"))
     # A fit without any kept term is an error; the empty term prevents it.

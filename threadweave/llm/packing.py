@@ -153,12 +153,17 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
 
 def _encoded(tokenizer: Tokenizer, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all words, one after another, and each word's number of tokens."""
-    ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    ids, sizes, model = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], tokenizer.model
     for at in range(0, len(distinct), ENCODED):
-        some = [word.ids for word in tokenizer.encode_batch_fast(distinct.slice(at, ENCODED).to_pylist(),
-                                                                 add_special_tokens=False)]
-        sizes.append(np.array([len(word) for word in some]))
-        ids.append(np.fromiter(chain.from_iterable(some), np.uint32, int(sizes[-1].sum())))
+        some = distinct.slice(at, ENCODED)
+        # Words of ASCII letters need no further splitting; the model shows their space as another character.
+        plain = pc.match_substring_regex(some, "^ ?[A-Za-z]+$").to_numpy(zero_copy_only=False)
+        letters = pc.replace_substring(some.filter(pa.array(plain)), " ", "\u0120").to_pylist()
+        other = tokenizer.encode_batch_fast(some.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)
+        of_letters, of_others = ([token.id for token in model.tokenize(word)] for word in letters), (x.ids for x in other)
+        found = [next(of_letters if here else of_others) for here in plain]
+        sizes.append(np.array([len(word) for word in found]))
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
     return np.concatenate(ids), np.concatenate(sizes)
 
 
@@ -182,9 +187,9 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, longest: int = S
             whole = any(pc.any(pc.match_substring(batch.column(1), token)).as_py() for token in added)
             for part in words(batch.column(1), marks=not whole):
                 ids, sizes = _encoded(tokenizer, part.distinct)
-                rows = []
+                rows, stops = [], np.cumsum(sizes)
                 for doc_id, first, last in zip(batch.column(0)[part.rows].to_pylist(), part.starts, part.starts[1:]):
-                    tokens = np.append(gathered(ids, sizes, part.index[first:last]), np.uint32(END_ID)).astype("<u4")
+                    tokens = np.append(gathered(ids, stops, sizes, part.index[first:last]), np.uint32(END_ID)).astype("<u4")
                     cuts = [0, *range((len(tokens) - 1) % longest + 1, len(tokens) + 1, longest)]
                     rows += [(doc_id, i, a, b - a, tokens[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)

@@ -79,7 +79,10 @@ def words(texts: pa.Array, marks: bool = False) -> Iterator[Words]:
                     np.searchsorted(cuts, ends[first:last + 1]))
 
 
-def gathered(values: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """The values of the words at ``index``, where each word has ``sizes`` values, one word after another."""
-    begins, n = np.cumsum(sizes) - sizes, sizes[index]
-    return values[np.arange(n.sum()) + np.repeat(begins[index] - np.cumsum(n) + n, n)]
+def gathered(values: np.ndarray, stops: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The values of the words at ``index``, one word after another.
+
+    In ``values``, those of all distinct words follow each other; each word has ``sizes`` of them, up to ``stops``.
+    """
+    n = sizes[index]
+    return values[np.arange(n.sum()) + np.repeat(stops[index] - np.cumsum(n), n)]
