@@ -41,6 +41,21 @@ def test_parse_lines(spark):
     assert got[8].archived is None and got[8].retrieved_on == 5
 
 
+def test_values_keep_their_json_type(spark):
+    # Values of every JSON type in text fields, made up for the test.
+    long = 'x, 7 \\" 1.5e3' * 3000
+    line = ('{"created_utc": 1.50e3, "edited":false,"author":{"n":1},"id" :[1, 2.0],"name":-0,"link_id":12E+2 ,'
+            '"body":"' + long + '","author_flair_text":"-0.50","subreddit":null,"score":1.5,"ups":12,"gilded":"3",'
+            '"distinguished":123456789012345678901234567890,"subreddit_id":"\\u00e9 {\\"a\\": 1.0}"}')
+    row = A.parse_lines(spark.createDataFrame([(1, line)], "line_id bigint, line string")).first()
+    assert row["kind"] == "record"
+    assert (row["created_utc"], row["name"], row["link_id"]) == ("1.50e3", "-0", "12E+2")
+    assert (row["edited"], row["author"], row["id"], row["subreddit"], row["parent_id"]) == (None,) * 5
+    assert row["body"] == long.replace("\\", "") and row["author_flair_text"] == "-0.50"
+    assert row["distinguished"] == "123456789012345678901234567890" and row["subreddit_id"] == 'é {"a": 1.0}'
+    assert (row["score"], row["ups"], row["gilded"]) == (None, 12, None)
+
+
 def test_archive_plan_and_ranges(spark):
     _, files = frames(spark)
     plan = A.archive_plan(files, "2006-01", "2006-03").collect()

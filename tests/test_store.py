@@ -50,6 +50,50 @@ def test_publish_keeps_other_keys(spark, tmp_dir):
     assert S.load_groups(S.read_store(spark, path), ["name"]).count() == 0
 
 
+def test_stopped_publish_changes_nothing(spark, tmp_dir, monkeypatch):
+    path = tmp_dir + "/store"
+    S.publish_groups(docs_df(spark, [("a", "1"), ("b", "2"), ("c", "3")]), path)
+    before = {r.match_group: r.document for r in S.read_store(spark, path).collect()}
+    reader = S.read_store(spark, path)
+    for stage in "_write_version", "_switch":
+        with monkeypatch.context() as stopped:
+            whole = getattr(S, stage)
+
+            def stop(*args):
+                if stage == "_switch" or args[3] == "kept":
+                    raise KeyboardInterrupt
+                return whole(*args)
+
+            stopped.setattr(S, stage, stop)
+            with pytest.raises(KeyboardInterrupt):
+                S.publish_groups(docs_df(spark, [("a", "9"), ("d", "4")]), path)
+        assert {r.match_group: r.document for r in S.read_store(spark, path).collect()} == before
+    S.publish_groups(docs_df(spark, [("a", "9"), ("d", "4")]), path, remove=docs_df(spark, [("b", "")]))
+    assert {r.match_group: r.document for r in S.read_store(spark, path).collect()} == {"a": "9", "c": "3", "d": "4"}
+    assert {r.match_group: r.document for r in reader.collect()} == before
+
+
+def test_emptied_and_missing_stores(spark, tmp_dir):
+    path = tmp_dir + "/store"
+    assert S.read_store(spark, path).count() == 0
+    S.publish_groups(docs_df(spark, [("a", "1")]), path)
+    S.publish_groups(docs_df(spark, []), path, remove=docs_df(spark, [("a", "")]))
+    assert S.read_store(spark, path).count() == 0
+
+
+def test_large_buckets_are_written_by_several_tasks(spark, tmp_dir):
+    path, size = tmp_dir + "/store", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        docs = spark.range(4000, numPartitions=8).select(F.col("id").cast("string").alias("match_group"),
+                                                        F.repeat(F.sha2(F.col("id").cast("string"), 512), 4).alias("document"))
+        S.publish_groups(docs, path, buckets=1)
+    finally:
+        spark.conf.set(size, before)
+    assert len(S.read_store(spark, path).inputFiles()) > 4
+
+
 def test_load_groups_is_lossless(spark):
     doc = '{"id":"1","score":12,"body":"caf\\u00e9"}\n\n{"id":"2","score":"12","count":3,"author":null}\n{"id":"1"}'
     rows = S.load_groups(docs_df(spark, [("k", doc)])).collect()

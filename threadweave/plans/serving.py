@@ -37,7 +37,7 @@ def publish_groups(spark: SparkSession, data_dir: str, store_path: str | None =
     folder under the shared checkpoint folder by default), then upserted.
     """
     path = store_path or scratch_path(spark, "store")
-    S.write_store(group_store(spark, data_dir), path)
+    S.publish_groups(group_store(spark, data_dir), path)
     S.publish_groups(S.group_documents(_groups(spark, data_dir)), path)
     return S.read_store(spark, path).select("match_group", "document")
 

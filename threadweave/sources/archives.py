@@ -8,11 +8,11 @@ partitioned by month. Lines that are not one JSON object are quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadweave.schemas import RAW_COLUMNS, RAW_SCHEMA
+from threadweave.schemas import RAW_COLUMNS, RAW_FIELDS, RAW_SCHEMA
 
 # Sentinel field appended after each line. It parses only when the line
 # before it is exactly one complete JSON value, which rejects cut-off objects
@@ -22,6 +22,20 @@ _WRAPPED = T.StructType([T.StructField("x", RAW_SCHEMA), T.StructField(_SENTINEL
 
 WHITESPACE = " \t\r\n"
 
+_TEXT_COLUMNS = [name for name, kind in RAW_FIELDS if isinstance(kind, T.StringType)]
+# A text field that holds an object, a list, true or false, or a number that is not a plain integer.
+_ODD_TEXT = '"(?:' + "|".join(_TEXT_COLUMNS) + ')"\\s*:\\s*(?:[\\[{tf]|-?[0-9]+[.eE]|-0)'
+# The next number outside strings, after all that precedes it.
+_NUMBER = '\\G((?:[^"0-9-]|"(?:[^"\\\\]|\\\\.)*+")*+)(-?[0-9][0-9.eE+-]*)'
+
+
+def _text_values(line: Column) -> dict[str, Column]:
+    """The text fields of a JSON object, exactly: strings, and numbers as written."""
+    whole = F.try_parse_json(F.regexp_replace(line, _NUMBER, '$1"$2"'))
+    fields = {name: F.try_variant_get(whole, f"$.{name}", "variant") for name in _TEXT_COLUMNS}
+    return {name: F.when(F.schema_of_variant(field) == "STRING", field.cast("string")) for name, field in fields.items()}
+
+
 def parse_month(text: str) -> tuple[int, int]:
     """'YYYY-MM' -> (year, month), rejecting anything else."""
     year, _, month = text.partition("-")
@@ -82,8 +96,11 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
             .when(F.coalesce(whole, F.lit(False)), F.lit("record"))
             .otherwise(F.lit("malformed")))
     staged = lines.withColumn("kind", kind).withColumn("_p", parsed)
+    # The parser writes any value of a text field as text, and numbers in its own way; such lines are few.
+    odd, exact = F.col(line).rlike(_ODD_TEXT), _text_values(F.col(line))
+    values = {c: F.when(odd, exact[c]).otherwise(F.col("_p.x")[c]) if c in exact else F.col("_p.x")[c] for c in RAW_COLUMNS}
     return staged.select(*[c for c in lines.columns if c != line], "kind",
-                         *[F.when(F.col("kind") == "record", F.col("_p.x")[c]).alias(c) for c in RAW_COLUMNS])
+                         *[F.when(F.col("kind") == "record", value).alias(c) for c, value in values.items()])
 
 
 def records(lines: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 A stored group is one document: the group's rows as JSON objects, ordered by
 id and joined by line feeds. The store itself is a Parquet table of
-``(match_group, document)`` rows partitioned by a hash bucket of the key, so
-publishing rewrites only the buckets that hold produced keys and reading a
-key prunes to one bucket. Keys are compared exactly (case-sensitive).
+``(match_group, document)`` rows in hash buckets of the key, so publishing
+rewrites only the buckets that hold produced keys and reading a key opens
+one bucket. A bucket is never changed in place: each publish writes a new version
+of it, and a manifest names the current version of every bucket. Keys are
+compared exactly (case-sensitive).
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,10 +22,10 @@ from pyspark.sql import functions as F
 from threadweave.functions.links import ascii_lower
 from threadweave.operators.concat import ordered_concat
 from threadweave.schemas import GROUP_COLUMNS, STORED_ROW_SCHEMA
-from threadweave.session import checkpoint
 
 KEY = "match_group"
 BUCKETS = 64
+_STORED = f"{KEY} string, document string, bucket int"
 
 
 def bucket_of(key: Column | str, buckets: int = BUCKETS) -> Column:
@@ -41,17 +45,46 @@ def group_documents(groups: DataFrame, key: str = KEY,
     return ordered_concat(lines, [key], "id", "_json", "\n", out="document")
 
 
-def write_store(docs: DataFrame, path: str, key: str = KEY, buckets: int = BUCKETS) -> None:
-    """Write a whole store at ``path`` from ``(key, document)`` rows."""
-    (docs.select(key, "document", bucket_of(key, buckets).alias("bucket"))
-     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+def _path(spark: SparkSession, path: str):
+    """``path`` as the file system client knows it, and its file system."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))) or fs.exists(hpath)
+def _manifests(spark: SparkSession, path: str) -> list[str]:
+    """The store's manifests, oldest first; none where no store is."""
+    folder, fs = _path(spark, os.path.join(path, "manifests"))
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(name for name in names if name.endswith(".json"))
+
+
+def current_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The version folder that holds each bucket, by the newest manifest. Empty buckets have none."""
+    names = _manifests(spark, path)
+    if not names:
+        return {}
+    text = spark.read.text(os.path.join(path, "manifests", names[-1]), wholetext=True).first()["value"]
+    return {int(bucket): version for bucket, version in json.loads(text)["versions"].items()}
+
+
+def _switch(spark: SparkSession, path: str, number: int, versions: dict[int, str], buckets: int) -> None:
+    """Make ``versions`` current: a manifest is written aside and appears by one rename."""
+    target, fs = _path(spark, os.path.join(path, "manifests", f"{number:012d}.json"))
+    aside, _ = _path(spark, os.path.join(path, "manifests", f".{uuid.uuid4().hex}"))
+    out = fs.create(aside, False)
+    out.write(bytearray(json.dumps({"buckets": buckets, "versions": versions}).encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(aside, target):
+        fs.delete(aside, False)
+        raise RuntimeError(f"{path} was published to by another job at the same time; publish again")
+
+
+def _write_version(docs: DataFrame, path: str, version: str, part: str, key: str, buckets: int) -> DataFrame:
+    """Write rows into a new version folder, large buckets in several tasks, and read them back."""
+    target = os.path.join(path, "data", f"version={version}", f"part={part}")
+    (docs.select(F.col(key).alias(KEY), "document", bucket_of(key, buckets).alias("bucket"))
+     .hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(target))
+    return docs.sparkSession.read.schema(_STORED).parquet(target)
 
 
 def publish_groups(docs: DataFrame, path: str, key: str = KEY, buckets: int = BUCKETS,
@@ -60,39 +93,40 @@ def publish_groups(docs: DataFrame, path: str, key: str = KEY, buckets: int = BU
 
     Every produced key replaces its previous document; every other key keeps
     its document byte for byte, except the keys listed in ``remove``, which
-    are deleted. Only buckets holding a produced or removed key are rewritten
-    (dynamic partition overwrite), and publishing the same rows twice leaves
-    the store unchanged.
+    are deleted. Buckets with a produced or removed key are written anew, beside
+    the old ones, and become current together by one small manifest. So a job that
+    stops halfway changes nothing, readers never see a half-published store, and
+    publishing the same rows twice leaves it unchanged. Version folders that the
+    newest manifest doesn't name may be deleted once nobody reads them.
     """
     spark = docs.sparkSession
-    new = checkpoint(docs.select(key, "document", bucket_of(key, buckets).alias("bucket")))
-    if not _exists(spark, path):
-        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        return
-    old = read_store(spark, path)
-    gone = new.select(key)
-    touched = new.select("bucket")
+    names, current = _manifests(spark, path), current_versions(spark, path)
+    version = uuid.uuid4().hex
+    new = _write_version(docs, path, version, "new", key, buckets)
+    gone = new.select(KEY)
     if remove is not None:
-        removed = remove.select(F.col(remove.columns[0]).alias(key))
-        gone = gone.unionByName(removed)
-        touched = touched.unionByName(removed.select(bucket_of(key, buckets).alias("bucket")))
-    touched = touched.distinct()
-    kept = (old.join(touched, on="bucket", how="left_semi")
-            .join(gone, on=key, how="left_anti"))
-    # Every rewritten bucket gets one placeholder row (NULL key) so that a
-    # bucket whose last key was removed is still replaced, not left behind.
-    placeholders = touched.select(F.lit(None).cast("string").alias(key),
-                                  F.lit(None).cast("string").alias("document"), "bucket")
-    # Cut the lineage before overwriting the buckets the plan reads from.
-    merged = checkpoint(kept.select(key, "document", "bucket").unionByName(new).unionByName(placeholders))
-    (merged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+        gone = gone.union(remove.select(F.col(remove.columns[0]))).distinct()
+    written = {row["bucket"] for row in new.select("bucket").distinct().collect()}
+    touched = written | {row["bucket"] for row in gone.select(bucket_of(KEY, buckets).alias("bucket")).distinct().collect()}
+    old = _read(spark, path, {bucket: current[bucket] for bucket in touched if bucket in current})
+    kept = _write_version(old.join(gone, on=KEY, how="left_anti"), path, version, "kept", KEY, buckets)
+    written |= {row["bucket"] for row in kept.select("bucket").distinct().collect()}
+    versions = {bucket: at for bucket, at in current.items() if bucket not in touched} | {b: version for b in written}
+    _switch(spark, path, int(names[-1].removesuffix(".json")) + 1 if names else 0, versions, buckets)
+
+
+def _read(spark: SparkSession, path: str, versions: dict[int, str]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], _STORED)
+    data = os.path.join(path, "data")
+    # A version has a folder for new and one for kept documents, of which either may lack a bucket.
+    folders = [f"{data}/version={version}/part=*/bucket={bucket}" for bucket, version in sorted(versions.items())]
+    return spark.read.schema(_STORED).option("basePath", data).parquet(*folders).select(KEY, "document", "bucket")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store at ``path`` as ``(key, document, bucket)`` rows."""
-    stored = spark.read.schema(f"{KEY} string, document string, bucket int").parquet(path)
-    return stored.where(F.col(KEY).isNotNull())
+    """The store at ``path`` as ``(key, document, bucket)`` rows, as the newest manifest has it."""
+    return _read(spark, path, current_versions(spark, path))
 
 
 def lookup(store: DataFrame, keys: Iterable[str] | DataFrame | None, key: str = KEY,
