@@ -26,11 +26,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadweave.operators.replies import reply_walk
 from threadweave.plans.conversations import Conversations
-from threadweave.schemas import GROUP_COLUMNS
+from threadweave.schemas import CLEAN_COLUMNS, GROUP_COLUMNS
 from threadweave.session import checkpoint, scratch_path
 from threadweave.sources import store as S
-from threadweave.sources.comments import clean_parent, latest_by, parent_is_valid
+from threadweave.sources.comments import clean_comments, clean_parent, latest_by, parent_is_valid
 from threadweave.sources.tables import raw_comments
 
 PARTS = ("merged", "tops", "groups", "documents")
@@ -60,6 +61,21 @@ def _tops(conv: Conversations) -> DataFrame:
     return conv.walk.tops.select("id", "top", "status", "missing")
 
 
+def touched_trees(tops: DataFrame, changed: DataFrame) -> DataFrame:
+    """Ids of all comments whose walk to a top may differ after ``changed`` (id, parent) arrives or is replaced.
+
+    ``tops`` is the walk result before: these are the old trees of the changed comments and of
+    their new parents, and the trees that missed one of them. No other tree points into them.
+    """
+    own_tree = tops.join(changed.select("id"), on="id", how="left_semi").select("top")
+    parent_tree = tops.join(changed.select(F.col("parent").alias("id")), on="id", how="left_semi").select("top")
+    completed = (tops.where(F.col("status") == "end")
+                 .join(changed.select(F.col("id").alias("missing")), on="missing", how="left_semi").select("top"))
+    touched_tops = own_tree.unionByName(parent_tree).unionByName(completed).distinct()
+    return checkpoint(tops.join(touched_tops, on="top", how="left_semi").select("id")
+                      .unionByName(changed.select("id")).distinct())
+
+
 def _keep(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write one part of a month's state and read it back (cuts the lineage)."""
     path = os.path.join(folder, name)
@@ -88,14 +104,7 @@ def _next_month(state: dict[str, DataFrame], records: DataFrame, store_path: str
                .where(F.col("old_ret").isNull() | ~F.col("retrieved_on").eqNullSafe(F.col("old_ret")))
                .select("id", "parent"))
     tops = state["tops"]
-    own_tree = tops.join(changed.select("id"), on="id", how="left_semi").select("top")
-    parent_tree = tops.join(changed.select(F.col("parent").alias("id")), on="id", how="left_semi").select("top")
-    completed = (tops.where(F.col("status") == "end")
-                 .join(changed.select(F.col("id").alias("missing")), on="missing", how="left_semi").select("top"))
-    touched_tops = own_tree.unionByName(parent_tree).unionByName(completed).distinct()
-    scope = (tops.join(touched_tops, on="top", how="left_semi").select("id")
-             .unionByName(changed.select("id")).distinct())
-    scope = checkpoint(scope)
+    scope = touched_trees(tops, changed)
 
     part = Conversations(merged.join(scope, on="id", how="left_semi"))
     new_groups = part.groups
@@ -149,3 +158,54 @@ def monthly_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = N
     work = work_dir or scratch_path(spark, "refresh")
     store = store_path or os.path.join(work, "store")
     return refresh_groups(raw_comments(spark, data_dir), work, store)
+
+
+def changed_threads(raw: DataFrame) -> DataFrame:
+    """The threads that each archive changes: (archive_file, root_id, status, n_before, n_after).
+
+    Archives arrive in the order of their names. A thread is a top-level comment with all comments
+    whose parents lead to it; it changes with its ids or with any of their clean values. The
+    comments are kept without their text, which a digest stands for, and each archive
+    walks only the trees that it touches.
+    """
+    spark = raw.sparkSession
+    values = clean_comments(raw.where("id IS NOT NULL"), keep=["retrieved_on", "archive_file"])
+    slim = checkpoint(latest_by(values.select(
+        "archive_file", "id", "retrieved_on", "parent_id", F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS)), 256).alias("digest")),
+        ["archive_file", "id"], ["retrieved_on"]))
+    state = spark.createDataFrame([], "id string, retrieved_on bigint, parent_id string, digest string, top string, "
+                                      "status string, missing string")
+    found = None
+    for month in [r[0] for r in slim.select("archive_file").distinct().orderBy("archive_file").collect()]:
+        held = state.select("id", F.col("retrieved_on").alias("held"), F.col("digest").alias("old"))
+        newer = checkpoint(slim.where(F.col("archive_file") == month).join(held, "id", "left")
+                           .where("held IS NULL OR retrieved_on > held").drop("archive_file", "held"))
+        changed = newer.where("old IS NULL OR old <> digest").select("id", F.col("parent_id").alias("parent"))
+        scope = touched_trees(state, changed)
+        rows = state.select("id", "retrieved_on", "parent_id", "digest").join(newer, "id", "left_anti").unionByName(newer.drop("old"))
+        part = reply_walk(checkpoint(rows.join(scope, "id", "left_semi"))).tops.select("id", "top", "status", "missing")
+        walked = part.unionByName(state.select("id", "top", "status", "missing").join(scope, "id", "left_anti"))
+        after = checkpoint(rows.join(walked, "id"))
+
+        def threads(side: DataFrame, root: str, digest: str) -> DataFrame:
+            return side.join(scope, "id", "left_semi").select(
+                "id", F.when(F.col("status") == "root", F.col("top")).alias(root), F.col("digest").alias(digest))
+
+        both = checkpoint(threads(state, "was", "old").join(threads(after, "is", "new"), "id", "full"))
+        differ = both.where("NOT (was <=> is AND old <=> new)").select(F.explode(F.array("was", "is")).alias("root_id"))
+        n_before = both.groupBy(F.col("was").alias("root_id")).agg(F.count("*").alias("n_before"))
+        n_after = both.groupBy(F.col("is").alias("root_id")).agg(F.count("*").alias("n_after"))
+        one = checkpoint(differ.where("root_id IS NOT NULL").distinct().join(n_before, "root_id", "left")
+                         .join(n_after, "root_id", "left").select(
+            F.lit(month).alias("archive_file"), "root_id",
+            F.when(F.col("n_before").isNull(), "new").when(F.col("n_after").isNull(), "gone").otherwise("changed").alias("status"),
+            F.coalesce("n_before", F.lit(0)).alias("n_before"), F.coalesce("n_after", F.lit(0)).alias("n_after")))
+        found, state = one if found is None else found.unionByName(one), after
+    if found is None:
+        return spark.createDataFrame([], "archive_file string, root_id string, status string, n_before bigint, n_after bigint")
+    return found
+
+
+def thread_refresh_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thread tops that each monthly archive changes, and so must be recomputed after it."""
+    return changed_threads(raw_comments(spark, data_dir))
