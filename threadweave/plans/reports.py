@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from threadweave.functions.links import ascii_lower
 from threadweave.operators import replies as R
+from threadweave.operators.numbering import numbered
 from threadweave.plans.conversations import Conversations
-from threadweave.sources.tables import raw_comments
+from threadweave.session import checkpoint
+from threadweave.sources.comments import latest_by
+from threadweave.sources.tables import raw_comments, raw_posts
 
 DELETED = "[deleted]"
 
@@ -67,9 +70,8 @@ def target_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_comments"),
         F.count(F.when(F.col("match") == F.col("match_group"), True)).alias("n_mentions"),
         F.countDistinct("subreddit").alias("n_sources"))
-    # One row per target: the global ranking window sees the target list only.
-    w = Window.orderBy(F.col("n_conversations").desc(), F.col("n_comments").desc(), F.col("match_group").asc())
-    return per.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("n_conversations").desc(), F.col("n_comments").desc(), F.col("match_group").asc()]
+    return numbered(per, order).withColumn("rank", (F.col("number") + 1).cast("int")).drop("number")
 
 
 def self_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +191,27 @@ def target_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return (m.groupBy(ascii_lower("match").alias("folded")).agg(
         F.sort_array(F.collect_set("match")).alias("variants"), F.count(F.lit(1)).alias("n_mentions"))
         .where(F.size("variants") >= 2))
+
+
+def posts_of_exchanges(groups: DataFrame, posts: DataFrame) -> DataFrame:
+    """The posts under which the conversations of each group took place.
+
+    ``posts`` may hold several records of a post, of which the newest counts; a post without
+    a record keeps its row, with ``found`` false. Texts stay as they are.
+    """
+    per = groups.groupBy("match_group", "post_id").agg(
+        F.countDistinct("component").alias("n_conversations"),
+        F.count(F.when(F.col("match") == F.col("match_group"), True)).alias("n_mentions"))
+    wanted = posts.join(per.select(F.expr("regexp_replace(post_id, '^t3_', '')").alias("id")).distinct(), "id", "left_semi")
+    newest = latest_by(wanted, "id", ["retrieved_on"], columns=["title", "author", "subreddit"]).select(
+        F.concat(F.lit("t3_"), "id").alias("post_id"), F.lit(True).alias("found"), "title", F.col("author").alias("post_author"),
+        F.col("subreddit").alias("post_subreddit"))
+    return per.join(newest, "post_id", "left").select(
+        "match_group", "post_id", "n_conversations", "n_mentions", F.coalesce("found", F.lit(False)).alias("found"),
+        "title", "post_author", "post_subreddit")
+
+
+def exchange_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and author of every post whose discussion leads to a community."""
+    return posts_of_exchanges(checkpoint(_conv(spark, data_dir).groups.select(
+        "match_group", "post_id", "component", "match")), raw_posts(spark, data_dir))

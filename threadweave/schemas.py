@@ -32,6 +32,9 @@ RAW_FIELDS: list[tuple[str, T.DataType]] = [
 RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_FIELDS])
 RAW_COLUMNS = [n for n, _ in RAW_FIELDS]
 
+# Records as landed from archive lines, by month.
+LANDED_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), *RAW_SCHEMA, T.StructField("month", T.DateType())])
+
 # Columns of a clean comment, the input of all graph work.
 CLEAN_COLUMNS = ["id", "parent_id", "author", "body", "score", "subreddit", "post_id"]
 

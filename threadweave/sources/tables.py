@@ -26,6 +26,11 @@ def raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_comments")
 
 
+def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed post records, the tops of the comment threads, repeats included."""
+    return read_table(spark, data_dir, "raw_posts")
+
+
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON lines of the monthly archives."""
     return read_table(spark, data_dir, "archive_lines")
