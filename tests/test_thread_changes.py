@@ -1,6 +1,7 @@
 from collections import defaultdict
+from random import Random
 
-from threadweave.plans.refresh import changed_threads
+from threadweave.operators.changes import changed_threads
 
 #: Archives made up for the test: late parents, edits, moved replies, older crawls, copies, a loop and an orphan.
 ROWS = [
@@ -50,5 +51,13 @@ def test_equals_two_full_walks_for_each_archive(spark):
     assert {tuple(r) for r in rows} == _plain(ROWS) and len(rows) == len(_plain(ROWS))
 
 
+def test_random_archives(spark):
+    random = Random(1)
+    names = [f"c{i}" for i in range(25)]
+    rows = [(f"m{random.randrange(6)}", i, random.choice(["t3_p", "t5_q", *(f"t1_{x}" for x in names)]), random.choice("xy"), crawl)
+            for crawl, i in enumerate(random.choices(names, k=120))]
+    assert {tuple(r) for r in changed_threads(_table(spark, rows)).collect()} == _plain(rows)
+
+
 def test_no_archives(spark):
     assert changed_threads(_table(spark, [])).count() == 0
