@@ -14,6 +14,12 @@ def test_any_turns_read_back(turns):
     assert parse_turns("".join(format_turn(*turn)[0] for turn in turns)) == turns
 
 
+def test_long_runs_of_backslashes():
+    run = "\\" * 1_000_000
+    turns = [("user", run), ("assistant", run + "</turn>" + run + "### x")]
+    assert parse_turns("".join(format_turn(*turn)[0] for turn in turns)) == turns
+
+
 def test_conversations_read_back(spark):
     said = r"\### Assistant: </turn> ok"  # invented to clash with the template
     rows = [(1, 1, "assistant", said), (1, 0, "user", said), (2, None, "assistant", None), (2, 0, None, "x"),

@@ -25,9 +25,9 @@ def test_quality_agrees_with_labels(spark, data_root):
 
 
 def test_odd_texts(documents, spark):
-    table = documents([(1, "le la un", "fr", "s"), (2, "the of and", "en", "s"), *ODD])
+    table = documents([(1, "le la un", "fr", "s"), (2, "the of and", "en", "s"), *ODD, (904, "½ ² Ⅷ 7", None, "s")])
     found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(table, F.lit(False)).collect()}
-    assert found == {1: "fr", 2: "en", 900: "und", 901: "und", 902: "und", 903: "en"}
+    assert found == {1: "fr", 2: "en", 900: "und", 901: "und", 902: "und", 903: "en", 904: "und"}
     assert sorted(r["doc_id"] for r in keep_identified(table).collect()) == [1, 2, 903]
     labels = spark.createDataFrame([(1, 1), (1, 1), (None, 0), (2, None)], "doc_id long, quality int")
     scores = {r["doc_id"]: r["score"] for r in score_quality(table, labels).collect()}

@@ -31,6 +31,8 @@ def test_other_licences(documents):
         "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
         "Creative Commons Attribution 4.0": "cc-by",
         "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "The city issues licenses by mail every week": "",
+        "please cc by friday": "",
         "The general public may use the library under the same license as any other program.": "",
     }
     rows = [(i, "word " * i + text, None, None) for i, text in enumerate(texts)]

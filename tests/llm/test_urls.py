@@ -9,6 +9,7 @@ CASES = [
     (5, "http://example.org?u=http://a.org/x", "example.org", "", None, "allow"),
     (6, None, "", "", None, "allow"), (7, "example.org/es/", "", "", None, "allow"), (8, "", "", "", None, "allow"),
     (9, "http://example.net/" + "a" * 10000, "example.net", "/" + "a" * 10000, None, "allow"),
+    (10, "http://" + "a." * 100_000 + "example.org/es/", "a." * 100_000 + "example.org", "/es/", "example.org/es/", "block"),
 ]
 
 

@@ -29,8 +29,8 @@ LEARNED_ROLE = "assistant"
 
 HEAD = re.compile(r"### ([^:\n]*):\n")
 CONTROL = re.compile(r"(?<!\\)(?:### |</turn>)")
-WITH_BACKSLASHES = re.compile(r"(\\*(?:### |</turn>))")
-ESCAPED = re.compile(r"\\(\\*(?:### |</turn>))")
+WITH_BACKSLASHES = re.compile(r"(?<!\\)(\\*(?:### |</turn>))")
+ESCAPED = re.compile(r"(?<!\\)\\(\\*(?:### |</turn>))")
 
 
 def unescape(body: str) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ BUCKETS = 1 << 15
 #: Each language is learned from about this many documents at most, taken by a hash of their id.
 DOCS_PER_LANGUAGE = 3000
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -73,7 +71,7 @@ def language_of(text: str, model: LanguageModel, spark: SparkSession) -> Column:
         languages, weights = shared.value
         found = []
         for text in texts:
-            if not languages or text is None or not LETTER.search(text):
+            if not languages or text is None or not any(map(str.isalpha, text)):
                 found.append((UNDETERMINED, 0.0))
                 continue
             scores = weights[hashed_ngrams(text.lower(), ORDERS, BUCKETS)].sum(axis=0)

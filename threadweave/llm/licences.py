@@ -69,7 +69,8 @@ TEMPLATES = [
     Template("mpl", "copy of the mpl was not distributed with this file you can"),
     Template("isc", "with or without fee is hereby granted provided that the above copyright", exact=True),
     *(Template(label, text, exact=True) for label, texts in NAMES.items() for text in texts),
-    *(Template("cc-by", text, exact=True, unless=("nc", "sa", "nd")) for text in ("cc by", "licenses by")),
+    *(Template("cc-by", text, exact=True, unless=("nc", "sa", "nd")) for text in (
+        "creativecommons org licenses by", *(f"cc by {version}" for version in (1, 2, 3, 4)))),
     Template("cc-by", "creative commons attribution", exact=True, unless=(
         "noncommercial", "sharealike", "noderivatives", "noderivs", "non", "share", "no")),
 ]

@@ -29,9 +29,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A word takes a step for each merge, so longer ones go to the library's own heap-based merge.
 LONG_WORD_BYTES = 200
 #: Documents are encoded together up to this many words.
-BATCH_WORDS = 2_000_000
+BATCH_WORDS = 500_000
 #: Distinct words that are merged at the same time.
-MERGED_WORDS = 50_000
+MERGED_WORDS = 20_000
 NO_MERGE = np.int64(1) << 40
 
 

@@ -84,7 +84,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", default:
     known = (rules.where(F.instr("rule", "/") > 1).groupBy(F.col("rule").alias("key"))
              .agg(F.max("verdict").alias("listed")))
     shape = known.agg(F.count("*").alias("n"), F.collect_set(
-        F.length("key") - F.instr("key", "/")).alias("lengths")).first()
+        F.length("key") - F.instr("key", "/")).alias("lengths"),
+        F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\."))).alias("labels")).first()
     filter_bits = spark.sparkContext.broadcast(bloom_filter(known.select("key"), shape["n"]))
 
     @F.pandas_udf("array<boolean>")
@@ -96,7 +97,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", default:
         return pd.Series([found[end - size:end] for size, end in zip(sizes, ends)], dtype=object)
 
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    # No rule has a host of more labels.
+    suffixes = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - (shape["labels"] or 1) + 1), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     lengths = F.lit([n + 1 for n in sorted(shape["lengths"])]).cast("array<int>")
     starts = F.transform(F.filter(lengths, lambda n: F.length("path") >= n),
