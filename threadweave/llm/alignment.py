@@ -29,7 +29,7 @@ from threadweave.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Distinct words encoded at once.
-ENCODED = 20_000
+ENCODED = 4_000
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 SPACE = 0x20
 #: The first two UTF-8 bytes of all white space beyond ASCII (and of some other characters, which is harmless).
-WIDE_SPACES = np.array([0xC285, 0xC2A0, 0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380])
+WIDE_SPACES = np.array([0xC285, 0xC2A0, 0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380], np.uint16)
 #: Texts are taken together up to about this many bytes.
 TOGETHER = 1 << 24
 
@@ -35,7 +35,7 @@ class Words:
 
 def _cuts(data: np.ndarray, marks: bool) -> np.ndarray:
     """Whether a word begins at each byte but the first."""
-    wide = data.astype(np.int64) << 8 | np.append(data[1:], 0)
+    wide = data.astype(np.uint16) << 8 | np.append(data[1:], np.uint8(0))
     visible = (data > SPACE) & (data != 0x7F) & ~np.isin(wide, WIDE_SPACES)
     followed = np.append(visible[2:], False)[:len(data) - 1]
     before, here = data[:-1], data[1:]
