@@ -74,7 +74,9 @@ def language_of(text: str, model: LanguageModel, spark: SparkSession) -> Column:
             if not languages or text is None or not any(map(str.isalpha, text)):
                 found.append((UNDETERMINED, 0.0))
                 continue
-            scores = weights[hashed_ngrams(text.lower(), ORDERS, BUCKETS)].sum(axis=0)
+            counts = np.bincount(hashed_ngrams(text.lower(), ORDERS, BUCKETS), minlength=BUCKETS)
+            seen = np.flatnonzero(counts)
+            scores = counts[seen] @ weights[seen]
             best = int(scores.argmax())
             found.append((languages[best], 1 / np.exp(scores - scores[best]).sum()))
         return pd.DataFrame(found, columns=["lang_pred", "score"])
