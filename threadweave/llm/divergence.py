@@ -92,43 +92,50 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     groups = checkpoint(documents.select(*_group()).distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left")
                         .na.fill(0, ["total", "terms", "kept"])
                         .withColumn("absent", F.when(F.col("kept") > 0, _share(F.lit(0)))))
-    shares = counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term_no", _share(F.col("count")).alias("p"), "absent")
-
-    # For each two sources: what the terms of one are apart from the other's share of absent terms, from
-    # the number of terms of each share; then what the terms of both differ from that.
-    one, two = groups.alias("a"), groups.alias("b")
-    pairs = one.join(two, (F.col("a.lang") == F.col("b.lang")) & (F.col("a.source") != F.col("b.source"))).select(
-        F.col("a.lang").alias("lang"), F.col("a.source").alias("source"), F.col("b.source").alias("item"),
-        F.col("a.absent").alias("absent"), F.col("b.absent").alias("other"), F.col("a.terms").alias("terms"),
-        F.col("b.terms").alias("others"), F.col("a.kept").alias("kept"))
-    alike = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
-    apart = (pairs.select("lang", "source", "item", "other").join(alike, ["lang", "source"])
-             .groupBy("lang", "source", "item").agg(F.sum(F.col("n") * _distance(F.col("p"), F.col("other"))).alias("apart")))
-    a, b = F.struct("source", "p", "absent").alias("a"), F.struct("source", "p", "absent").alias("b")
-    both = (shares.select("lang", "term_no", a).join(shares.select("lang", "term_no", b), ["lang", "term_no"])
-            .where("a.source < b.source").groupBy("lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"))
-            .agg(F.sum(_distance(F.col("a.p"), F.col("b.p")) - _distance(F.col("a.p"), F.col("b.absent"))
-                       - _distance(F.col("a.absent"), F.col("b.p")) + _distance(F.col("a.absent"), F.col("b.absent")))
-                 .alias("shared")))
-    swapped = {"source": F.col("item"), "item": F.col("source")}
-    by_pair = ["lang", "source", "item"]
-    values = (pairs.join(apart, by_pair, "left").join(apart.withColumns(swapped).withColumnRenamed("apart", "back"), by_pair, "left")
-              .join(both.unionByName(both.withColumns(swapped)), by_pair, "left").na.fill(0, ["apart", "back", "shared"]))
-    neither = (F.col("kept") - F.col("terms") - F.col("others")) * _distance(F.col("absent"), F.col("other"))
-    distances = values.select(*by_pair, F.lit("pair").alias("part"), F.coalesce(
-        F.col("apart") + F.col("back") + F.col("shared") + neither, F.lit(0)).alias("value"))
+    shares = checkpoint(counts.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term_no", _share(F.col("count")).alias("p"), "absent"))
+    best = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    pairs = checkpoint(_pair_distances(groups, shares))
+    distances = (pairs.unionByName(pairs.withColumns({"source": F.col("item"), "item": F.col("source")}))
+                 .withColumn("part", F.lit("pair")).withColumn("rank", F.row_number().over(best)))
 
     whole = counts.groupBy("lang", "term_no").agg(F.sum("count").alias("count"))
     sizes = counts.groupBy("lang").agg(F.sum("count").alias("total")).join(kept, "lang")
     usual = whole.join(sizes, "lang").select("lang", "term_no", _share(F.col("count")).alias("q"))
-    best = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     telling = (shares.join(usual, ["lang", "term_no"]).where("p > q").join(vocabulary.select("term_no", "term"), "term_no")
                .select("lang", "source", F.col("term").alias("item"), F.lit("term").alias("part"),
                        _distance(F.col("p"), F.col("q")).alias("value"))
                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_terms))
-    return (distances.withColumn("rank", F.row_number().over(best)).unionByName(telling)
-            .select("lang", "source", "part", "item", "value", "rank"))
+    columns = ["lang", "source", "part", "item", "value", "rank"]
+    return distances.select(columns).union(telling.select(columns))
+
+
+def _pair_distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
+    """lang, source, item and value for each two sources of a language, once, with source < item.
+
+    The value adds up what the terms of each source are apart from the other's share of absent
+    terms, from the number of terms of each share; how the terms of both differ from that; and
+    the terms of neither.
+    """
+    one, two = groups.alias("a"), groups.alias("b")
+    pairs = one.join(two, (F.col("a.lang") == F.col("b.lang")) & (F.col("a.source") != F.col("b.source"))).select(
+        F.col("a.lang").alias("lang"), F.col("a.source").alias("source"), F.col("b.source").alias("item"),
+        F.col("a.absent").alias("absent"), F.col("b.absent").alias("other"),
+        (F.col("a.kept") - F.col("a.terms") - F.col("b.terms")).alias("rest"))
+    neither = pairs.where("source < item").select(
+        "lang", "source", "item", (F.col("rest") * _distance(F.col("absent"), F.col("other"))).alias("value"))
+    alike = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
+    apart = pairs.join(alike, ["lang", "source"]).select(
+        "lang", F.least("source", "item").alias("source"), F.greatest("source", "item").alias("item"),
+        (F.col("n") * _distance(F.col("p"), F.col("other"))).alias("value"))
+    a, b = F.struct("source", "p", "absent").alias("a"), F.struct("source", "p", "absent").alias("b")
+    both = (shares.select("lang", "term_no", a).join(shares.select("lang", "term_no", b), ["lang", "term_no"])
+            .where("a.source < b.source").select(
+                "lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"),
+                (_distance(F.col("a.p"), F.col("b.p")) - _distance(F.col("a.p"), F.col("b.absent"))
+                 - _distance(F.col("a.absent"), F.col("b.p")) + _distance(F.col("a.absent"), F.col("b.absent"))).alias("value")))
+    return (neither.union(apart).union(both).groupBy("lang", "source", "item")
+            .agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value")))
 
 
 def corpus_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
