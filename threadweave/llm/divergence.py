@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadweave.llm.text import LOWER, UPPER
-from threadweave.session import checkpoint
+from threadweave.session import checkpoint, materialize
 from threadweave.sources.tables import read_table
 
 #: Terms are of letters A-Z and a-z, and of everything beyond ASCII; this is what stands between them.
@@ -40,16 +40,24 @@ def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """How often each source has each kept term, and the kept terms.
+def document_terms(documents: DataFrame) -> DataFrame:
+    """lang, source and terms of every row, each term after its language and a space.
 
-    The first result has lang, source, term_no and count, where count is above 0;
-    the second has lang, term_no and term.
+    Written once, as fitting and counting both read it.
     """
-    spark = documents.sparkSession
     terms = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), BREAK), "")
     # Terms hold no space, so the last one ends the language.
-    named = documents.select(*_group(), F.transform(terms, lambda term: F.concat(_lang(), F.lit(" "), term)).alias("terms"))
+    named = F.transform(terms, lambda term: F.concat(_lang(), F.lit(" "), term)).alias("terms")
+    return materialize(documents.select(*_group(), named), "terms")
+
+
+def term_counts(named: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
+    """How often each source has each kept term, and the kept terms, from what ``document_terms`` returns.
+
+    The first result has lang, source, term_no and count, where count is above 0;
+    the second has lang, term_no and term.
+    """
+    spark = named.sparkSession
     # A fit without any kept term is an error; the empty term prevents it.
     blank = spark.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_documents),
@@ -85,11 +93,12 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     alike. Ranks go by value, then by item. A source without terms has even shares; a
     language without kept terms has pairs of value 0. No rows give no rows.
     """
-    counts, vocabulary = term_counts(documents, min_documents)
+    named = document_terms(documents)
+    counts, vocabulary = term_counts(named, min_documents)
     counts = checkpoint(counts)
     kept = vocabulary.groupBy("lang").agg(F.count("*").alias("kept"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("terms"))
-    groups = checkpoint(documents.select(*_group()).distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left")
+    groups = checkpoint(named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left")
                         .na.fill(0, ["total", "terms", "kept"])
                         .withColumn("absent", F.when(F.col("kept") > 0, _share(F.lit(0)))))
     shares = checkpoint(counts.join(groups, ["lang", "source"]).select(
