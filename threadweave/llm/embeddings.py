@@ -4,7 +4,7 @@ A hash turns a vector by random signs and fast Hadamard transforms, three times,
 and takes the coordinate of the largest absolute value, with its sign. Three
 hashes make a bucket of one table. Besides its own bucket, a vector also enters
 those where one of the hashes takes its second choice. Vectors that share a
-bucket are compared by cosine.
+bucket are compared by cosine. Equal vectors are compared once, for all their copies.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = buckets(as_matrix(rows.column(1)))
             ends = pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], ["id", "vector", "buckets"])
+                [*rows.columns, pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], [*batch.schema.names, "buckets"])
 
 
 def _linked(min_cosine: float):
@@ -107,7 +107,9 @@ def _linked(min_cosine: float):
                 table = slice(column - column % (HASHES + 1), column - column % (HASHES + 1) + HASHES + 1)
                 value = entered[a, column]
                 first &= ~((entered[b, table] == value[:, None]).any(axis=1) & (value < piece["group"][0].as_py()))
-            n = np.bincount(a[first], minlength=len(ids)) + np.bincount(b[first], minlength=len(ids))
+            n, copies = np.zeros(len(ids), np.int64), piece["copies"].to_numpy()
+            np.add.at(n, a[first], copies[b[first]])
+            np.add.at(n, b[first], copies[a[first]])
             lowest = lowest_linked(ids, a, b)
             some = np.flatnonzero((n > 0) | (lowest != ids))
             yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, n, lowest)], ["id", "n", "lowest"])
@@ -124,18 +126,26 @@ def group_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Data
     link with nothing. Rows that repeat a vec_id are one vector; rows without one
     are left out.
     """
-    hashed = checkpoint(usable(vectors).mapInArrow(_hashed, "id long, vector array<double>, buckets array<long>"))
+    rows = checkpoint(usable(vectors))
+    # The smallest id of equal vectors stands for all.
+    distinct = rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    hashed = checkpoint(distinct.select("id", "vector", "copies").mapInArrow(
+        _hashed, "id long, vector array<double>, copies long, buckets array<long>"))
     entries = hashed.select("id", F.explode("buckets").alias("group"))
     shared = entries.groupBy("group").agg(F.count("*").alias("total")).where("total > 1")
     members = in_block_pairs(entries.join(shared, "group"), F.lit(1), F.col("total"), BLOCK)
     found = checkpoint(together(members.drop("total").join(hashed, "id")).select(
-        "group", "low", "high", "own", "id", "vector", "buckets").mapInArrow(
+        "group", "low", "high", "own", "id", "vector", "copies", "buckets").mapInArrow(
         _linked(min_cosine), "id long, n long, lowest long"))
 
     ids = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("id")).distinct()
-    grouped = connected_components(ids, found.select("id", "lowest"), src="id", dst="lowest")
-    links = found.groupBy("id").agg(F.sum("n").alias("n"))
-    return grouped.join(links, "id", "left").select(
+    others = found.groupBy("id").agg(F.sum("n").alias("n"))
+    known = hashed.join(others, "id", "left").select(
+        "vector", F.col("id").alias("lowest"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
+    links = checkpoint(rows.join(known, "vector").select("id", "lowest", "n"))
+    edges = found.select("id", "lowest").union(links.where("lowest < id").select("id", "lowest"))
+    grouped = connected_components(ids, edges, src="id", dst="lowest")
+    return grouped.join(links.select("id", "n"), "id", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).alias("n_links"), F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"))
 
