@@ -70,6 +70,28 @@ def test_graph_of_split_cells(spark, monkeypatch):
     assert np.mean([len(found[i] & set(best[i].tolist())) / 10 for i in range(len(rows))]) >= 0.95
 
 
+def test_many_equal_vectors_are_counted_exactly(spark, vectors):
+    equal = [(i, v) for i, v in enumerate(vectors[:40].tolist())] + [(i, vectors[7].tolist()) for i in range(1000, 21000)]
+    found = {r["vec_id"]: r for r in group_embeddings(_table(spark, vectors[:0], equal)).collect()}
+    unit = vectors[:40].astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = (unit @ unit[7] >= 0.9).sum() - 1
+    assert len(found) == 20040
+    assert found[7]["n_links"] == found[1000]["n_links"] == found[20999]["n_links"] == 20000 + near
+    assert {found[i]["component_id"] for i in range(1000, 21000)} == {found[7]["component_id"]}
+
+
+def test_search_leaves_small_clusters(spark):
+    rng = np.random.default_rng(9)
+    centres = np.eye(24)[:8] * 10
+    rows = (np.repeat(centres, 15, axis=0) + rng.normal(size=(120, 24)) * 0.01).astype(np.float32)
+    for n in (30, 120):
+        found = nearest(_table(spark, rows[:n]), F.col("id") % 20 == 0).groupBy("query_id").count().collect()
+        assert {r["query_id"]: r["count"] for r in found} == {q: 20 for q in range(0, n, 20)}
+    found = nearest(_table(spark, rows[:9]), F.col("id") % 20 == 0).collect()
+    assert sorted(r["vec_id"] for r in found) == list(range(1, 9))
+
+
 def test_no_usable_rows(spark, vectors):
     assert group_embeddings(_table(spark, vectors[:0], [])).count() == 0
     assert nearest(_table(spark, vectors[:0]), F.col("id") % 20 == 0).count() == 0

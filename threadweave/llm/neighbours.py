@@ -1,17 +1,18 @@
 """Approximate nearest neighbours: a neighbour graph by NN-descent, searched greedily.
 
-Vectors are first compared within random blocks of cells around a few pivots,
-which gives each some neighbours. Then NN-descent improves the lists: the
+Vectors are first compared within the cells of a few cross-polytope hashes, whose
+number follows the size of the table. This gives each some neighbours. Then NN-descent improves the lists: the
 neighbours of a vector, in both directions, meet in a join and are compared with
 each other, again and again until few lists change. A query starts from its own
 list and keeps looking at the neighbours of the best vectors it has found, until
-those have all been looked at. Equal vectors are one in the graph, and each one
-found stands for all its copies.
+those have all been looked at. One more link leads from each vector to another at
+random, through all of them in turn, so a search can leave a cluster that is too
+small for it. Equal vectors are one in the graph, and each one found stands for all
+its copies.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,15 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadweave.llm.blocks import pieces, together
-from threadweave.llm.embeddings import as_matrix, usable
+from threadweave.llm.embeddings import as_matrix, rotate, usable
+from threadweave.operators.numbering import numbered
 from threadweave.session import checkpoint
 from threadweave.sources.tables import read_table
 
 #: Neighbours in a vector's list.
 LINKS = 32
-#: Fewest pivots, and the cells that a vector is in.
-PIVOTS, CELLS = 64, 4
-#: Vectors of a cell compared at once.
+#: Cells that a vector is in, one of each table of hashes.
+TABLES = 4
+#: Vectors of a cell compared at once. A cell of the usual size fills an eighth of it.
 BLOCK = 4000
 #: Descent ends with a round that renews no more than this share of all links.
 FEW_NEW = 0.05
@@ -78,6 +80,23 @@ def _merged(lists: DataFrame, before: DataFrame | None = None) -> DataFrame:
             .select("id", "found", F.size(F.array_except("found.id", "old")).alias("new")))
 
 
+def _cells(codes: np.ndarray, n_cells: int) -> np.ndarray:
+    """The cell of each row in every table: the coordinate that is largest after a rotation, for as many as it takes."""
+    size = 1 << max(1, (codes.shape[1] - 1).bit_length())
+    padded, out = np.zeros((len(codes), size)), []
+    padded[:, :codes.shape[1]] = codes
+    for table in range(TABLES):
+        cell, open_, seed = np.full(len(codes), table, np.int64), n_cells, table
+        while open_ > 1:
+            turned = rotate(padded, seed)
+            best = np.abs(turned).argmax(axis=1)
+            parts = min(open_, 2 * size)
+            cell = cell * parts + (2 * best + (turned[np.arange(len(turned)), best] > 0)) % parts
+            open_, seed = -(-open_ // parts), seed + TABLES
+        out.append(cell * TABLES + table)
+    return np.stack(out, axis=1)
+
+
 def neighbour_graph(vectors: DataFrame) -> DataFrame:
     """For each id of ``vectors`` (id, vector), its list ``found`` of near vectors, best first.
 
@@ -87,19 +106,16 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
     total, longest = vectors.agg(
         F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     longest = longest or 0.0
-    # A cell of the usual size fills half a block.
-    n_pivots = max(PIVOTS, math.ceil(total * CELLS / (BLOCK / 2)))
-    pivots = np.array([row["vector"] for row in vectors.orderBy(F.xxhash64("id")).limit(n_pivots).collect()])
+    n_cells = 1 + 8 * total // BLOCK
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = as_matrix(batch.column(1))
-            cells = np.concatenate([np.argsort(-(rows[i:i + 500] @ pivots.T), axis=1, kind="stable")[:, :CELLS]
-                                    for i in range(0, len(rows), 500)])
             rest = np.sqrt(np.maximum(0, longest - (rows * rows).sum(axis=1, keepdims=True)))
             codes = np.concatenate([rows, rest], axis=1).astype(np.float32)
+            cells = _cells(codes, n_cells)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([x.tobytes() for x in codes], pa.binary()),
                 pa.array(list(cells), pa.list_(pa.int64()))], ["id", "code", "cells"])
@@ -150,7 +166,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     distinct = checkpoint(rows.withColumn("n", F.row_number().over(alike)).where(F.col("n") <= k + 1)
                           .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("copies"))
                           .select(F.col("copies")[0].alias("id"), "vector", "copies"))
-    links = neighbour_graph(distinct.select("id", "vector")).select("id", F.col("found.id").alias("links"))
+    ring = checkpoint(numbered(distinct.select("id"), [F.xxhash64("id"), F.col("id")]))
+    after = ring.select(F.col("id").alias("next"), (F.col("number") - 1).alias("number")).union(
+        ring.where("number = 0").select("id", F.lit(ring.count() - 1)))
+    links = checkpoint(neighbour_graph(distinct.select("id", "vector")).join(ring.join(after, "number"), "id").select(
+        "id", F.array_union("found.id", F.array("next")).alias("links")))
     wanted = rows.where(queries).select(F.col("id").alias("query_id"), F.col("vector").alias("asked"))
     asked = checkpoint(distinct.join(wanted.select(F.col("asked").alias("vector")).distinct(), "vector", "left_semi")
                        .select(F.col("id").alias("query"), F.col("vector").alias("asked")))
