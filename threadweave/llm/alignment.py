@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from threadweave.llm.batches import small_batches
 from threadweave.llm.words import gathered, words
 from threadweave.session import materialize
 from threadweave.sources.tables import read_table
@@ -181,7 +182,7 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
 
     text = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(
+    return small_batches(documents).select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(
         aligned, "doc_id long, n_a long, n_b long, groups string, links array<long>")
 
 

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadweave.llm.batches import small_batches
 from threadweave.llm.ngrams import hashed_ngrams
 from threadweave.sources.tables import read_table
 
@@ -30,7 +31,7 @@ class LanguageModel:
 
 def train(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the columns doc_id, text and lang. Rows with a null text or lang teach nothing."""
-    labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    labelled = small_batches(documents).where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, BUCKETS)))
@@ -95,9 +96,10 @@ def identify_languages(documents: DataFrame, held_out: Column) -> DataFrame:
 def keep_identified(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents whose language can be told, with all their columns; a null ``lang`` takes the one found."""
     found = language_of("text", train(documents), documents.sparkSession)
-    rows = documents.withColumn("found_language", found).where(
-        (F.col("found_language.lang_pred") != UNDETERMINED) & (F.col("found_language.score") >= min_score))
-    return rows.withColumn("lang", F.coalesce("lang", "found_language.lang_pred")).select(*documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("row"), found.alias("found")).where(
+        (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score))
+    return rows.select(*((F.coalesce("row.lang", "found.lang_pred") if name == "lang" else F.col("row")[name]).alias(name)
+                         for name in documents.columns))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadweave.llm.batches import small_batches
 from threadweave.llm.blocks import in_block_pairs, pieces, together
 from threadweave.llm.shingles import mix, shingles
 from threadweave.operators.components import connected_components
@@ -136,7 +137,7 @@ def group_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     text that is null or has no words links with nothing. Rows that share a doc_id
     are in one group; rows without a doc_id are left out.
     """
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = small_batches(documents).where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = checkpoint(texts.mapInArrow(_signed, "doc_id long, n_shingles long, content binary, bands array<long>"))
     classes = (signed.where("n_shingles > 0").groupBy("content")
                .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))

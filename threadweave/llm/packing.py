@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from threadweave.llm.batches import small_batches
 from threadweave.llm.words import gathered, words
 from threadweave.session import checkpoint
 from threadweave.sources.tables import read_table
@@ -194,8 +195,8 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, longest: int = S
                     rows += [(doc_id, i, a, b - a, tokens[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    texts = small_batches(documents).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadweave.llm.batches import small_batches
 from threadweave.llm.ngrams import hashed_ngrams
 from threadweave.session import checkpoint
 from threadweave.sources.tables import read_table
@@ -113,6 +114,7 @@ def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, rou
 
     If one class has no labelled document, the views give no evidence for any document.
     """
+    documents = small_batches(documents)
     known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
              .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id")).limit(labelled))
     sample = (documents.select("doc_id", "text", "source", "lang").join(F.broadcast(checkpoint(known)), "doc_id")
@@ -180,8 +182,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame, labels: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents that the classifier accepts, with all their columns."""
     found = quality_of(train(documents, labels), documents.sparkSession)
-    return (documents.withColumn("found_quality", found).where(F.col("found_quality.score") >= min_score)
-            .select(*documents.columns))
+    return documents.where(found["score"] >= min_score)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

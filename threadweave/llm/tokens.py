@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadweave.llm.batches import small_batches
 from threadweave.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -127,7 +128,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
                         pa.array(doc_ends, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "token_ids"])
 
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){PATTERN}"), F.lit(0))
-    return documents.select(F.col("doc_id").cast("long"), words.alias("words")).mapInArrow(
+    return small_batches(documents).select(F.col("doc_id").cast("long"), words.alias("words")).mapInArrow(
         encode_batches, "doc_id long, token_ids array<int>")
 
 
