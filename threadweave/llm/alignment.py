@@ -14,10 +14,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,6 +33,8 @@ from threadweave.sources.tables import read_table
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Distinct words encoded at once.
 ENCODED = 4_000
+#: Words whose alignment a worker remembers.
+REMEMBERED = 200_000
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -88,6 +92,14 @@ class AlignedWords:
     links: np.ndarray
     n_links: np.ndarray
 
+    def take(self, some: np.ndarray) -> AlignedWords:
+        return AlignedWords(self.good[some], self.a_tokens[some], self.b_tokens[some], self.groups[some],
+                            gathered(self.links, np.cumsum(self.n_links), self.n_links, some), self.n_links[some])
+
+    @staticmethod
+    def joined(parts: list[AlignedWords]) -> AlignedWords:
+        return AlignedWords(*(np.concatenate([getattr(x, field.name) for x in parts]) for field in fields(AlignedWords)))
+
 
 class Aligner:
     """Aligns words, each beginning with a space, by both tokenizers."""
@@ -103,6 +115,9 @@ class Aligner:
         names = [self.pieces.id_to_piece(i) for i in range(n)]
         self.b = Vocabulary([bytes([int(name[3:5], 16)]) if single else name.replace("\u2581", " ").encode()
                              for name, single in zip(names, self.single)], b";")
+        none = np.empty(0, np.int64)
+        self.known = pa.array([], pa.string())
+        self.remembered = AlignedWords(none.astype(bool), none, none, none.astype(object), none, none)
 
     def byte_tokens(self, some: list[str]) -> Tokens:
         found = self.byte_level.encode_batch(some, add_special_tokens=False)
@@ -146,6 +161,30 @@ class Aligner:
         texts = np.array([b"".join(shown[start:stop]) for start, stop in zip([0, *stops], stops)] + [b""], object)[:-1]
         return AlignedWords(good, a.sizes, b.sizes, texts, links, np.bincount(word, minlength=len(some)))
 
+    def look_up(self, distinct: pa.Array, index: np.ndarray) -> tuple[AlignedWords, np.ndarray]:
+        """Alignments of at least the words ``distinct``, and where those of the occurrences ``index`` are among them.
+
+        Words that occur again are remembered for later texts, as long as there is room.
+        """
+        place, n = pc.index_in(distinct, value_set=self.known), len(self.known)
+        new = np.flatnonzero(place.is_null())
+        place = place.fill_null(0).to_numpy().astype(np.int64)
+        place[new] = n + np.arange(len(new))
+        fresh = distinct.take(pa.array(new))
+        found = AlignedWords.joined([self.remembered, *(self.align(fresh.slice(at, ENCODED).to_pylist())
+                                                        for at in range(0, len(fresh), ENCODED))])
+        again = np.flatnonzero(np.bincount(index, minlength=len(distinct))[new] > 1)[:REMEMBERED - n]
+        if len(again):
+            self.known = pa.concat_arrays([self.known, fresh.take(pa.array(again))])
+            self.remembered = AlignedWords.joined([self.remembered, found.take(n + again)])
+        return found, place[index]
+
+
+@cache
+def aligner(byte_file: str, piece_file: str) -> Aligner:
+    """The aligner that a worker uses for all its tasks."""
+    return Aligner(byte_file, piece_file)
+
 
 def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Align the tokens of every row's whole text, a space before it, by both tokenizers.
@@ -161,16 +200,13 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(byte_file, piece_file)
+        both = aligner(byte_file, piece_file)
         for batch in batches:
             for part in words(batch.column(1)):
-                some = [aligner.align(part.distinct.slice(at, ENCODED).to_pylist())
-                        for at in range(0, len(part.distinct), ENCODED)]
-                found = AlignedWords(*(np.concatenate([getattr(x, field.name) for x in some] or [np.empty(0, np.int64)])
-                                       for field in fields(AlignedWords)))
+                found, index = both.look_up(part.distinct, part.index)
                 rows, stops = [], np.cumsum(found.n_links)
                 for doc_id, first, last in zip(batch.column(0)[part.rows].to_pylist(), part.starts, part.starts[1:]):
-                    word = part.index[first:last]
+                    word = index[first:last]
                     if not found.good[word].all():
                         word = word[:0]
                     rows.append((doc_id, found.a_tokens[word].sum(), found.b_tokens[word].sum(),
