@@ -1,10 +1,14 @@
 """Incremental rebuild: fold monthly archives in and republish changed keys.
 
-The job keeps, per completed archive, a merged table of one record per
-comment id (the newest usable record so far), the walk result of every
-comment (its tree top), the groups and their documents. Each new archive, in
-month order, is folded into the merged table, and only the reply trees it
-touches are rebuilt:
+The job keeps what each archive adds, and never rewrites what earlier ones left:
+
+* ``comments``: the records that are newer than what was known of their ids,
+* ``places``: the tree top of every comment in the reply trees it changed,
+* ``trees``: the same trees whole, by their tops,
+* ``grouped``: the group rows of these trees,
+* ``replaced``: the versions of trees that these ones take the place of.
+
+Each new archive, in month order, rebuilds only the reply trees it touches:
 
 * the old tree of every comment whose record changed or arrived,
 * the old tree of the new parent of such a comment,
@@ -13,135 +17,182 @@ touches are rebuilt:
 Walks of comments in those trees stay inside them (an untouched tree points
 only into itself), so walking, trimming and grouping just that part gives the
 same rows as a full rebuild, while groups of untouched trees are kept as they
-are. Only keys whose rows changed get new documents; they are compared with
-the stored ones, added or changed keys are republished and vanished keys
-deleted. A completion marker per archive lets a rerun resume after the last
-completed archive.
+are. A touched tree is written whole, so its newest version has all of it. The
+tables are bucketed by what they are joined on: a month's few rows move to them,
+and the texts of comments are read only for those that lead to a link.
+
+Only keys whose rows changed get new documents; vanished keys are deleted. A
+completion marker per archive lets a rerun resume after the last completed archive.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadweave.functions.links import link_target
+from threadweave.operators import groups as G
+from threadweave.operators import replies as R
 from threadweave.operators.changes import changed_threads
-from threadweave.plans.conversations import Conversations
+from threadweave.operators.concat import _sql_string
+from threadweave.operators.walk import END
 from threadweave.schemas import GROUP_COLUMNS
-from threadweave.session import checkpoint, scratch_path
+from threadweave.session import checkpoint, materialize, scratch_path
 from threadweave.sources import store as S
-from threadweave.sources.comments import clean_parent, latest_by, parent_is_valid
+from threadweave.sources.comments import clean_comments, latest_by
 from threadweave.sources.tables import raw_comments
 
-PARTS = ("merged", "tops", "groups", "documents")
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
-
-
-def fold(merged: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Merge new records into the table of one newest usable record per id."""
-    usable = records.where(parent_is_valid("parent_id"))
-    both = usable if merged is None else merged.unionByName(usable)
-    return latest_by(both, "id", ["retrieved_on"])
-
-
-def _tops(conv: Conversations) -> DataFrame:
-    """(id, top, status, missing) of every clean comment of ``conv``."""
-    return conv.walk.tops.select("id", "top", "status", "missing")
-
-
-def _keep(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write one part of a month's state and read it back (cuts the lineage)."""
-    path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _load(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(os.path.join(folder, name)) for name in PARTS}
-
-
-def _first_month(records: DataFrame, store_path: str, folder: str) -> None:
-    merged = _keep(fold(None, records), folder, "merged")
-    conv = Conversations(merged)
-    _keep(_tops(conv), folder, "tops")
-    groups = _keep(conv.groups, folder, "groups")
-    docs = _keep(S.group_documents(groups), folder, "documents")
-    S.publish_groups(docs, store_path)
-
-
-def _next_month(state: dict[str, DataFrame], records: DataFrame, store_path: str, folder: str) -> None:
-    merged = _keep(fold(state["merged"], records), folder, "merged")
-    old = state["merged"].select("id", F.col("retrieved_on").alias("old_ret"))
-    cur = merged.select("id", "retrieved_on", clean_parent("parent_id").alias("parent"))
-    changed = (cur.join(old, on="id", how="left")
-               .where(F.col("old_ret").isNull() | ~F.col("retrieved_on").eqNullSafe(F.col("old_ret")))
-               .select("id", "parent"))
-    tops = state["tops"]
-    own_tree = tops.join(changed.select("id"), on="id", how="left_semi").select("top")
-    parent_tree = tops.join(changed.select(F.col("parent").alias("id")), on="id", how="left_semi").select("top")
-    completed = (tops.where(F.col("status") == "end")
-                 .join(changed.select(F.col("id").alias("missing")), on="missing", how="left_semi").select("top"))
-    touched_tops = own_tree.unionByName(parent_tree).unionByName(completed).distinct()
-    scope = (tops.join(touched_tops, on="top", how="left_semi").select("id")
-             .unionByName(changed.select("id")).distinct())
-    scope = checkpoint(scope)
-
-    part = Conversations(merged.join(scope, on="id", how="left_semi"))
-    new_groups = part.groups
-    kept_groups = state["groups"].join(scope, on="id", how="left_anti")
-    groups = _keep(kept_groups.unionByName(new_groups.select(*GROUP_COLUMNS)), folder, "groups")
-    keys = (state["groups"].join(scope, on="id", how="left_semi").select("match_group")
-            .unionByName(new_groups.select("match_group")).distinct())
-    keys = checkpoint(keys)
-    new_docs = checkpoint(S.group_documents(groups.join(keys, on="match_group", how="left_semi")))
-    old_docs = state["documents"].join(keys, on="match_group", how="left_semi")
-    # Both sides come from the same serialiser, so equal rows give equal text
-    # and a string comparison per key decides what changed.
-    both = (old_docs.select("match_group", F.col("document").alias("old"))
-            .join(new_docs.select("match_group", F.col("document").alias("new")), on="match_group", how="full_outer"))
-    republish = both.where(F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))).select("match_group")
-    vanished = both.where(F.col("new").isNull()).select("match_group")
-    S.publish_groups(new_docs.join(republish, on="match_group", how="left_semi"), store_path, remove=vanished)
-    _keep(state["documents"].join(keys, on="match_group", how="left_anti").unionByName(new_docs), folder, "documents")
-    _keep(tops.join(scope, on="id", how="left_anti").unionByName(_tops(part)), folder, "tops")
+#: Of every table. Files of earlier runs rely on it.
+BUCKETS = 32
+_GROUP_ROW = ("component string, match_group string, id string, parent_id string, author string, body string, score int, "
+              "subreddit string, post_id string, match string, count bigint")
+#: Columns of each table and the one it is bucketed by.
+TABLES = {
+    "comments": ("id string, parent_id string, author string, body string, score int, subreddit string, post_id string, "
+                 "retrieved_on bigint, match string", "id"),
+    "places": ("id string, top string, status string, missing string", "id"),
+    "trees": ("top string, id string, parent_id string, match string", "top"),
+    "grouped": (f"top string, {_GROUP_ROW}", "match_group"),
+    "replaced": ("top string, old string", "top"),
+}
+
+
+class _State:
+    """The tables in ``work_dir``, known to the session by names of their own until closed.
+
+    Each archive adds a version, numbered in the order of work. Only completed versions
+    and the current one are read, so what a stopped run left of its last one does no harm.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark, self.work_dir, self.run = spark, work_dir, uuid.uuid4().hex
+        folder, fs = S._path(spark, os.path.join(work_dir, "done"))
+        names = sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+        #: The version of each completed archive.
+        self.done = {unquote(archive): version for version, _, archive in (name.partition("=") for name in names)}
+        self.current = ""
+
+    def __enter__(self) -> "_State":
+        for table, (columns, key) in TABLES.items():
+            path, fs = S._path(self.spark, os.path.join(self.work_dir, table))
+            self.spark.sql(f"CREATE TABLE {self._name(table)} ({columns}, version string) USING parquet "
+                           f"OPTIONS (compression 'zstd') PARTITIONED BY (version) CLUSTERED BY ({key}) INTO {BUCKETS} BUCKETS "
+                           f"LOCATION {_sql_string(fs.makeQualified(path).toString())}")
+            if self.done:
+                self.spark.sql(f"ALTER TABLE {self._name(table)} RECOVER PARTITIONS")
+        return self
+
+    def __exit__(self, *_) -> None:
+        for table in TABLES:
+            # The files stay, as the table only names their place.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
+
+    def _name(self, table: str) -> str:
+        return f"refresh_{table}_{self.run}"
+
+    def begin(self) -> None:
+        self.current = f"{len(self.done):06d}-{self.run}"
+
+    def complete(self, archive: str) -> None:
+        path, fs = S._path(self.spark, os.path.join(self.work_dir, "done", f"{self.current}={quote(archive, safe='')}"))
+        fs.create(path, False).close()
+        self.done[archive] = self.current
+
+    def before(self, table: str) -> DataFrame:
+        """What completed archives added."""
+        return self.spark.table(self._name(table)).where(F.col("version").isin(*self.done.values()))
+
+    def now(self, table: str) -> DataFrame:
+        """The same with what the current archive added."""
+        return self.spark.table(self._name(table)).where(F.col("version").isin(*self.done.values(), self.current))
+
+    def add(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write what the current archive adds, and read it back."""
+        columns, key = TABLES[table]
+        names = [column.split()[0] for column in columns.split(", ")]
+        (rows.repartition(BUCKETS, key).select(*names, F.lit(self.current).alias("version"))
+         .write.insertInto(self._name(table)))
+        return self.spark.table(self._name(table)).where(F.col("version") == self.current).drop("version")
+
+    def groups(self) -> DataFrame:
+        """The present group rows: those of trees that no later version replaced."""
+        replaced = self.now("replaced").select("top", F.col("old").alias("version"))
+        return self.now("grouped").join(replaced, ["top", "version"], "left_anti")
+
+
+def _news(state: _State, records: DataFrame) -> DataFrame:
+    """The newest usable record of each id, where it is newer than those of earlier archives."""
+    clean = clean_comments(records.where("id IS NOT NULL"), keep=["retrieved_on"]).repartition(BUCKETS, "id")
+    known = state.before("comments").groupBy("id").agg(F.max("retrieved_on").alias("held"), F.lit(True).alias("known"))
+    return (latest_by(clean, "id", ["retrieved_on"]).join(known, "id", "left")
+            .where("known IS NULL OR retrieved_on > held OR (held IS NULL AND retrieved_on IS NOT NULL)")
+            .withColumn("match", link_target("body")))
+
+
+def _touched(state: _State, news: DataFrame) -> DataFrame:
+    """(top, old) of the trees that new records change: their tops and present versions."""
+    places = state.before("places")
+    orphans = places.where((F.col("status") == END) & (F.col("id") == F.col("top"))).join(
+        news.select(F.col("id").alias("missing")), "missing", "left_semi").select("id")
+    asked = news.select("id").union(news.select("parent_id")).union(orphans).distinct()
+    return latest_by(places.join(asked, "id", "left_semi"), "id", ["version"], ["top", "version"]).select(
+        "top", F.col("version").alias("old")).distinct()
+
+
+def _group_rows(state: _State, walk: R.ParentWalk, scope: DataFrame) -> DataFrame:
+    """The groups of the trees in ``scope``, each row with the top of its tree."""
+    trimmed = checkpoint(R.trim_to_mentions(walk, scope))
+    labels = R.label_by_top(trimmed, "root_id").select("id", F.col("root_id").alias("top"), "component", "count")
+    texts = latest_by(state.now("comments").join(trimmed.select("id"), "id", "left_semi"), "id", ["version"])
+    return G.group_by_target(texts.join(labels, "id"))
+
+
+def _changed_keys(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys whose rows differ."""
+    def digests(rows: DataFrame, n: int) -> DataFrame:
+        return rows.select("match_group", F.sha2(F.to_json(F.struct(*GROUP_COLUMNS)), 256).alias("row"), F.lit(n).alias("n"))
+
+    return (digests(old, -1).union(digests(new, 1)).groupBy("match_group", "row").agg(F.sum("n").alias("n"))
+            .where("n <> 0").select("match_group").distinct())
+
+
+def _fold(state: _State, records: DataFrame, store_path: str) -> None:
+    """Add one archive and publish the keys that it changes."""
+    news = state.add("comments", _news(state, records)).select("id", "parent_id", "match")
+    touched = state.add("replaced", _touched(state, news))
+    old = state.before("trees").join(touched, "top").where("version = old").select("id", "parent_id", "match")
+    scope = checkpoint(old.join(news, "id", "left_anti").union(news))
+    walk = R.reply_walk(scope)
+    state.add("places", walk.tops)
+    state.add("trees", walk.tops.select("id", "top").join(scope, "id"))
+
+    new = state.add("grouped", _group_rows(state, walk, scope))
+    gone = state.before("grouped").join(touched, "top").where("version = old")
+    keys = checkpoint(_changed_keys(gone, new))
+    rows = state.groups().join(keys, "match_group", "left_semi")
+    vanished = keys.join(rows.select("match_group"), "match_group", "left_anti")
+    S.publish_groups(S.group_documents(rows), store_path, remove=vanished)
 
 
 def refresh_groups(raw: DataFrame, work_dir: str, store_path: str) -> DataFrame:
     """Fold ``raw`` one ``archive_file`` at a time; return the final groups.
 
-    ``work_dir`` keeps each completed archive's state and is the restart
+    ``work_dir`` keeps what each completed archive added and is the restart
     point; ``store_path`` is the keyed store being maintained.
     """
     spark = raw.sparkSession
-    months = [r[0] for r in raw.select("archive_file").distinct().orderBy("archive_file").collect()]
-    state: dict[str, DataFrame] | None = None
-    for month in months:
-        folder = os.path.join(work_dir, f"archive={month}")
-        if _fs_exists(spark, os.path.join(folder, "_MONTH_DONE")):
-            state = _load(spark, folder)
-            continue
-        records = raw.where(F.col("archive_file") == month)
-        if state is None:
-            _first_month(records, store_path, folder)
-        else:
-            _next_month(state, records, store_path, folder)
-        _mark(spark, os.path.join(folder, "_MONTH_DONE"))
-        state = _load(spark, folder)
-    if state is None:
-        return spark.createDataFrame([], Conversations(raw).groups.schema)
-    return state["groups"].select(*GROUP_COLUMNS)
+    archives = [r[0] for r in raw.select("archive_file").distinct().orderBy("archive_file").collect()]
+    with _State(spark, work_dir) as state:
+        for archive in archives:
+            if archive not in state.done:
+                state.begin()
+                _fold(state, raw.where(F.col("archive_file") == archive), store_path)
+                state.complete(archive)
+        return materialize(state.groups().select(*GROUP_COLUMNS), "groups")
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None,
