@@ -1,33 +1,32 @@
 """Audit of how the sources of a language differ in their words.
 
-A CountVectorizer turns every document into exact term counts. Terms carry their
-language, so one fit keeps a vocabulary for each language, of the terms in enough
-of its documents. The sparse vectors are summed for each source, and never
-made dense: a term that a source lacks has the same smoothed share as every other
-such term, so two sources are compared term by term only where both have the
-term, and by counts of equal shares elsewhere. All arithmetic is on integers.
+Terms are counted for each source within batches of documents, together with the number of
+documents that have them, and Spark adds the batches up. A language keeps the terms in enough
+of its documents. Counts are never made dense: a term that a source lacks has the same smoothed
+share as every other such term, so two sources are compared term by term only where both have
+the term, and by counts of equal shares elsewhere. All arithmetic is on integers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadweave.llm.text import LOWER, UPPER
+from threadweave.llm.batches import small_batches
 from threadweave.session import checkpoint, materialize
 from threadweave.sources.tables import read_table
 
-#: Terms are of letters A-Z and a-z, and of everything beyond ASCII; this is what stands between them.
-BREAK = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: For each byte of UTF-8, what it is in a term: lower-case letters a-z and everything beyond ASCII; 0 is no part of one.
+IN_TERMS = np.array([b if chr(b).islower() or b > 127 else b + 32 if chr(b).isupper() else 0 for b in range(256)], np.uint8)
 MIN_DOCUMENTS = 10
 #: Terms listed for each source.
 TOP_TERMS = 10
 #: Shares are counted in parts of this many.
 PARTS = 10**9
-#: No limit: the largest size that the vectorizer takes.
-VOCABULARY = 2**31 - 1
 
 
 def _share(count: Column) -> Column:
@@ -40,37 +39,49 @@ def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def document_terms(documents: DataFrame) -> DataFrame:
-    """lang, source and terms of every row, each term after its language and a space.
-
-    Written once, as fitting and counting both read it.
-    """
-    terms = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), BREAK), "")
-    # Terms hold no space, so the last one ends the language.
-    named = F.transform(terms, lambda term: F.concat(_lang(), F.lit(" "), term)).alias("terms")
-    return materialize(documents.select(*_group(), named), "terms")
-
-
-def term_counts(named: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """How often each source has each kept term, and the kept terms, from what ``document_terms`` returns.
-
-    The first result has lang, source, term_no and count, where count is above 0;
-    the second has lang, term_no and term.
-    """
-    spark = named.sparkSession
-    # A fit without any kept term is an error; the empty term prevents it.
-    blank = spark.range(min_documents).select(F.array(F.lit("")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_documents),
-                            vocabSize=VOCABULARY).fit(named.select("terms").union(blank))
-    kept = [(i, *name.rpartition(" ")[::2]) for i, name in enumerate(model.vocabulary) if name]
-    vocabulary = spark.createDataFrame(pa.table(
-        [pa.array([row[i] for row in kept], kind) for i, kind in enumerate((pa.int32(), pa.string(), pa.string()))],
-        ["term_no", "lang", "term"]))
-    vectors = model.transform(named).select("lang", "source", F.unwrap_udt("counts").alias("counts"))
-    counts = (vectors.select("lang", "source", F.explode(F.arrays_zip("counts.indices", "counts.values")).alias("one"))
-              .groupBy("lang", "source", F.col("one.indices").alias("term_no"))
-              .agg(F.sum(F.col("one.values").cast("long")).alias("count")))
-    return counts, vocabulary
+def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All terms of ``texts``, which hold no null, and the row of each."""
+    ends = np.frombuffer(texts.buffers()[1] or bytes(4), np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = IN_TERMS[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]]
+    ends = ends - ends[0]
+    inside = np.concatenate([[False], data != 0, [False]])
+    first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    # A term ends with its text, even if the next text goes on with a letter.
+    filled = ends[:-1] < ends[1:]
+    first[ends[:-1][filled]] = inside[1:-1][ends[:-1][filled]]
+    last[ends[1:][filled] - 1] = inside[1:-1][ends[1:][filled] - 1]
+    begins = np.flatnonzero(first)
+    offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(last) + 1 - begins)]).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(data[inside[1:-1]]))
+    return terms.dictionary_encode(), np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(begins, ends)))
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """lang, source, term, count and docs, the number of documents with the term, for each batch alone."""
+    for batch in batches:
+        terms, rows = _terms(batch["text"])
+        size = max(1, len(terms.dictionary))
+        # Once for each document and term, then for each group and term.
+        found, counts = np.unique(rows * size + terms.indices.to_numpy(), return_counts=True)
+        langs, sources = (batch[name].dictionary_encode() for name in ("lang", "source"))
+        _, row, group = np.unique(langs.indices.to_numpy().astype(np.int64) * len(batch) + sources.indices.to_numpy(),
+                                  return_index=True, return_inverse=True)
+        found, place = np.unique(group[found // size] * size + found % size, return_inverse=True)
+        row = pa.array(row[found // size])
+        yield pa.record_batch({
+            "lang": batch["lang"].take(row), "source": batch["source"].take(row),
+            "term": terms.dictionary.take(pa.array(found % size)),
+            "count": np.bincount(place, counts, len(found)).astype(np.int64), "docs": np.bincount(place, minlength=len(found))})
+
+
+def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """How often each source has each term that its language keeps: lang, source, term and count, which is above 0."""
+    texts = documents.select(*_group(), F.coalesce("text", F.lit("")).alias("text"))
+    batches = small_batches(texts).mapInArrow(_count_batches, "lang string, source string, term string, count long, docs long")
+    found = (batches.repartition("term", "lang").groupBy("term", "lang", "source")
+             .agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
+    return (found.withColumn("docs", F.sum("docs").over(Window.partitionBy("term", "lang")))
+            .where(F.col("docs") >= min_documents).drop("docs"))
 
 
 def _lang() -> Column:
@@ -93,25 +104,23 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     alike. Ranks go by value, then by item. A source without terms has even shares; a
     language without kept terms has pairs of value 0. No rows give no rows.
     """
-    named = document_terms(documents)
-    counts, vocabulary = term_counts(named, min_documents)
-    counts = checkpoint(counts)
-    kept = vocabulary.groupBy("lang").agg(F.count("*").alias("kept"))
+    counts = materialize(term_counts(documents, min_documents), "term-counts")
+    whole = checkpoint(counts.groupBy("term", "lang").agg(F.sum("count").alias("count")))
+    kept = whole.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("count").alias("total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("terms"))
-    groups = checkpoint(named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left")
+    groups = checkpoint(documents.select(*_group()).distinct().join(totals, ["lang", "source"], "left")
+                        .join(kept.drop("total"), "lang", "left")
                         .na.fill(0, ["total", "terms", "kept"])
                         .withColumn("absent", F.when(F.col("kept") > 0, _share(F.lit(0)))))
-    shares = checkpoint(counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term_no", _share(F.col("count")).alias("p"), "absent"))
+    shares = materialize(counts.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", _share(F.col("count")).alias("p"), "absent"), "term-shares")
     best = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     pairs = checkpoint(_pair_distances(groups, shares))
     distances = (pairs.unionByName(pairs.withColumns({"source": F.col("item"), "item": F.col("source")}))
                  .withColumn("part", F.lit("pair")).withColumn("rank", F.row_number().over(best)))
 
-    whole = counts.groupBy("lang", "term_no").agg(F.sum("count").alias("count"))
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("total")).join(kept, "lang")
-    usual = whole.join(sizes, "lang").select("lang", "term_no", _share(F.col("count")).alias("q"))
-    telling = (shares.join(usual, ["lang", "term_no"]).where("p > q").join(vocabulary.select("term_no", "term"), "term_no")
+    usual = whole.join(kept, "lang").select("lang", "term", _share(F.col("count")).alias("q"))
+    telling = (shares.join(usual, ["term", "lang"]).where("p > q")
                .select("lang", "source", F.col("term").alias("item"), F.lit("term").alias("part"),
                        _distance(F.col("p"), F.col("q")).alias("value"))
                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_terms))
@@ -138,7 +147,7 @@ def _pair_distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
         "lang", F.least("source", "item").alias("source"), F.greatest("source", "item").alias("item"),
         (F.col("n") * _distance(F.col("p"), F.col("other"))).alias("value"))
     a, b = F.struct("source", "p", "absent").alias("a"), F.struct("source", "p", "absent").alias("b")
-    both = (shares.select("lang", "term_no", a).join(shares.select("lang", "term_no", b), ["lang", "term_no"])
+    both = (shares.select("lang", "term", a).join(shares.select("lang", "term", b), ["term", "lang"])
             .where("a.source < b.source").select(
                 "lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"),
                 (_distance(F.col("a.p"), F.col("b.p")) - _distance(F.col("a.p"), F.col("b.absent"))
